@@ -9,8 +9,6 @@ object nulls every field. The mark is what sends a message to quarantine.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +31,14 @@ def parse_report(text: Column, schema: T.StructType = _PARSE_SCHEMA) -> Column:
     return F.from_json(text, schema, _PARSE_OPTIONS)
 
 
-def _any_field_set(parsed: Column, names: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [parsed.getField(n).isNotNull() for n in names])
+# Bare NaN / Infinity tokens, which the parser accepts as numbers but a strict
+# JSON validity check does not; they are neutralised before that check.
+_NON_FINITE_TOKEN = r"([:\[,]\s*)(?:NaN|-?Infinity)"
+
+
+def _is_json_object(text: Column) -> Column:
+    """True when the whole text is one valid JSON object (NaN allowed as a number)."""
+    return F.json_object_keys(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1 0")).isNotNull()
 
 
 def with_decode(messages: DataFrame) -> DataFrame:
@@ -43,23 +47,23 @@ def with_decode(messages: DataFrame) -> DataFrame:
     Reasons, checked in order: ``empty`` (null or zero bytes), ``not_object``
     (not valid JSON, truncated, or not an object at the top level) and
     ``bad_field`` (an object where a known field holds a value of the wrong kind).
+    Text that is not an object yields a struct of nulls, even where the
+    parser kept fields it read before the text broke off. The validity check
+    runs only for records the parser marked, so clean rows pay for one parse.
     """
     text = payload_text("payload")
-    parsed = parse_report(text)
-    staged = messages.withColumn("_text", text).withColumn("_r", parsed)
-    r = F.col("_r")
-    corrupt = r.getField(CORRUPT)
-    not_object = r.isNull() | (
-        corrupt.isNotNull()
-        & F.json_object_keys(F.col("_text")).isNull()
-        & ~_any_field_set(r, REPORT_COLUMNS)
-    )
+    staged = messages.withColumn("_text", text).withColumn("_p", parse_report(F.col("_text")))
+    p = F.col("_p")
+    corrupt = p.getField(CORRUPT)
+    not_object = p.isNull() | F.when(corrupt.isNotNull(), ~_is_json_object(F.col("_text"))).otherwise(F.lit(False))
+    staged = staged.withColumn("_not_object", not_object)
+    fields = [F.when(~F.col("_not_object"), p.getField(n)).alias(n) for n in REPORT_COLUMNS]
     reason = (
         F.when(F.col("payload").isNull() | (F.octet_length("payload") == 0), F.lit("empty"))
-        .when(not_object, F.lit("not_object"))
+        .when(F.col("_not_object"), F.lit("not_object"))
         .when(corrupt.isNotNull(), F.lit("bad_field"))
     )
-    return staged.withColumn("reason", reason).drop("_text")
+    return staged.withColumn("_r", F.struct(*fields)).withColumn("reason", reason).drop("_text", "_p", "_not_object")
 
 
 def report_fields(parsed: str = "_r") -> list[Column]:
@@ -69,10 +73,7 @@ def report_fields(parsed: str = "_r") -> list[Column]:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One typed report per message row, with its topic position; never drops a row."""
-    text = payload_text("payload")
-    return messages.select(*MESSAGE_ID_COLUMNS, parse_report(text).alias("_r")).select(
-        *MESSAGE_ID_COLUMNS, *report_fields("_r")
-    )
+    return with_decode(messages).select(*MESSAGE_ID_COLUMNS, *report_fields("_r"))
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
