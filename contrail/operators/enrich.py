@@ -29,17 +29,21 @@ def airport_lookup(dim: DataFrame) -> DataFrame:
     )
 
 
-def _role(lookup: DataFrame, role: str) -> DataFrame:
-    return lookup.select(*[F.col(c).alias(f"_{role}{c}") for c in _ROLE_COLUMNS])
+def join_airports(reports: DataFrame, dim: DataFrame, how: str = "left") -> DataFrame:
+    """Attach ``_dep_*`` / ``_arr_*`` lookup columns for ``dep_iata`` and ``arr_iata``.
 
-
-def join_airports(reports: DataFrame, dim: DataFrame, how: str = "left", lookup: DataFrame | None = None) -> DataFrame:
-    """Attach ``_dep_*`` / ``_arr_*`` lookup columns for ``dep_iata`` and ``arr_iata``."""
-    lookup = broadcast_if_small(lookup if lookup is not None else airport_lookup(dim))
-    dep, arr = _role(lookup, "dep"), _role(lookup, "arr")
-    return reports.join(dep, F.col("dep_iata") == F.col("_dep_k"), how).join(
-        arr, F.col("arr_iata") == F.col("_arr_k"), how
+    Both roles join the very same lookup DataFrame under two aliases, so the
+    plans of the two broadcast sides are identical and Spark builds and
+    ships the broadcast once (a reused exchange).
+    """
+    lookup = broadcast_if_small(airport_lookup(dim))
+    dep, arr = lookup.alias("_dep"), lookup.alias("_arr")
+    joined = reports.join(dep, F.col("dep_iata") == F.col("_dep._k"), how).join(
+        arr, F.col("arr_iata") == F.col("_arr._k"), how
     )
+    keep = [F.col(c) for c in reports.columns]
+    roles = [F.col(f"_{role}.{c}").alias(f"_{role}{c}") for role in ("dep", "arr") for c in _ROLE_COLUMNS]
+    return joined.select(*keep, *roles)
 
 
 def enrich(reports: DataFrame, dim: DataFrame, on_missing: str = "zero") -> DataFrame:

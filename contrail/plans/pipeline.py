@@ -27,7 +27,7 @@ def dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(read_table(spark, data_dir, "flight_messages"))
+    return decode_messages(read_table(spark, data_dir, "flight_messages", spread=True))
 
 
 def enriched(spark: SparkSession, data_dir: str, on_missing: str = "zero") -> DataFrame:

@@ -63,7 +63,19 @@ def with_decode(messages: DataFrame) -> DataFrame:
         .when(F.col("_not_object"), F.lit("not_object"))
         .when(corrupt.isNotNull(), F.lit("bad_field"))
     )
-    return staged.withColumn("_r", F.struct(*fields)).withColumn("reason", reason).drop("_text", "_p", "_not_object")
+    out = staged.withColumn("_r", F.struct(*fields)).withColumn("reason", reason).drop("_text", "_p", "_not_object")
+    return parsed_once(out)
+
+
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Emit each row through a one-element generator.
+
+    Catalyst pushes filters on derived columns down through projections,
+    which would re-run the JSON parse inside the pushed filter. A predicate
+    on a generator's output cannot move below the generator, so the payload
+    is parsed exactly once however the decoded rows are filtered later.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def report_fields(parsed: str = "_r") -> list[Column]:

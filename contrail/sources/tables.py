@@ -16,9 +16,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed table."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch read of one landed table.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster
+    has cores (a table landed as a few large files) is spread round-robin
+    before CPU-heavy work such as JSON decoding; a scan of many files is
+    left as it is.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
