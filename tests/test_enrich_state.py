@@ -182,3 +182,24 @@ def test_rerun_writes_the_same_table(spark, small_dir, scratch):
         right = spark.read.parquet(b[name]).collect()
         assert_same(left, right, spark.read.parquet(a[name]).columns)
     assert_same(spark.read.parquet(a["state"]).collect(), state.messages_to_state(spark, small_dir).collect(), SERVING_COLUMNS)
+
+
+def test_messages_round_trip(spark, small_dir):
+    from contrail.plans import publish
+    from contrail.sources.messages import parse_report
+    from contrail.schemas import REPORT_COLUMNS
+
+    for build, ids, source in (
+        (publish.snapshots_to_messages, ["snapshot_id", "element_index"], reports.snapshot_records),
+        (publish.csv_to_messages, ["line_id"], reports.csv_typed_rows),
+    ):
+        msgs = build(spark, small_dir)
+        back = msgs.select(*ids, "msg_key", parse_report(F.col("value")).alias("r")).select(
+            *ids, "msg_key", *[F.col("r").getField(c).alias(c) for c in REPORT_COLUMNS], F.col("r._corrupt").alias("bad")
+        )
+        assert back.where("bad IS NOT NULL").count() == 0
+        assert back.where("NOT (msg_key <=> reg_number)").count() == 0
+        original = source(spark, small_dir)
+        assert_same(back.collect(), original.collect(), [*ids, *REPORT_COLUMNS])
+        keys = {k for r in msgs.select(F.json_object_keys("value").alias("k")).collect() for k in [tuple(r.k)]}
+        assert keys == {tuple(REPORT_COLUMNS)}
