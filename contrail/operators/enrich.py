@@ -29,14 +29,15 @@ def airport_lookup(dim: DataFrame) -> DataFrame:
     )
 
 
-def join_airports(reports: DataFrame, dim: DataFrame, how: str = "left") -> DataFrame:
+def join_airports(reports: DataFrame, dim: DataFrame, how: str = "left", dim_bound: DataFrame | None = None) -> DataFrame:
     """Attach ``_dep_*`` / ``_arr_*`` lookup columns for ``dep_iata`` and ``arr_iata``.
 
     Both roles join the very same lookup DataFrame under two aliases, so the
     plans of the two broadcast sides are identical and Spark builds and
-    ships the broadcast once (a reused exchange).
+    ships the broadcast once (a reused exchange). ``dim_bound`` is a table
+    with at least as many rows as ``dim``, used for the broadcast size check.
     """
-    lookup = broadcast_if_small(airport_lookup(dim))
+    lookup = broadcast_if_small(airport_lookup(dim), bound=dim_bound)
     dep, arr = lookup.alias("_dep"), lookup.alias("_arr")
     joined = reports.join(dep, F.col("dep_iata") == F.col("_dep._k"), how).join(
         arr, F.col("arr_iata") == F.col("_arr._k"), how
@@ -46,7 +47,7 @@ def join_airports(reports: DataFrame, dim: DataFrame, how: str = "left") -> Data
     return joined.select(*keep, *roles)
 
 
-def enrich(reports: DataFrame, dim: DataFrame, on_missing: str = "zero") -> DataFrame:
+def enrich(reports: DataFrame, dim: DataFrame, on_missing: str = "zero", dim_bound: DataFrame | None = None) -> DataFrame:
     """Enrich typed reports; other columns are carried unchanged.
 
     ``on_missing="zero"`` places an unknown airport at (0, 0) with a null name
@@ -56,7 +57,7 @@ def enrich(reports: DataFrame, dim: DataFrame, on_missing: str = "zero") -> Data
         raise ValueError("on_missing must be 'zero' or 'drop'")
     keep = reports.columns
     cleaned = reports.withColumn("hex", clean_hex("hex")).where(position_present("position"))
-    joined = join_airports(cleaned, dim, "left" if on_missing == "zero" else "inner")
+    joined = join_airports(cleaned, dim, "left" if on_missing == "zero" else "inner", dim_bound)
     return joined.select(
         *keep,
         flight_type("_dep_cc", "_arr_cc").alias("type"),

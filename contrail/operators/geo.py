@@ -58,19 +58,21 @@ def _neighbour_cells(lat: Column, lon: Column, size: float) -> Column:
     )
 
 
-def pairs_within(left: DataFrame, right: DataFrame, km: float) -> DataFrame:
+def pairs_within(left: DataFrame, right: DataFrame, km: float, right_bound: DataFrame | None = None) -> DataFrame:
     """All (left, right) pairs at most ``km`` apart, with ``distance_km``.
 
     Both sides carry ``lat`` and ``lon`` columns plus their own columns, which
     must not clash; the result renames the coordinates to ``l_lat`` / ``l_lon``
     and ``r_lat`` / ``r_lon``. The right side is the indexed one: it is
     bucketed once, the left side probes its 27 neighbouring buckets.
+    ``right_bound`` (a table with at least as many rows as ``right``) backs
+    the broadcast size check.
     """
     size = chord_for_km(km) * (1 + 1e-9) + 1e-12
     l = left.withColumnRenamed("lat", "l_lat").withColumnRenamed("lon", "l_lon")
     r = right.withColumnRenamed("lat", "r_lat").withColumnRenamed("lon", "r_lon")
     probes = l.withColumn("_cell", F.explode(_neighbour_cells(F.col("l_lat"), F.col("l_lon"), size)))
-    indexed = broadcast_if_small(r.withColumn("_cell", _cell(F.col("r_lat"), F.col("r_lon"), size)))
+    indexed = broadcast_if_small(r.withColumn("_cell", _cell(F.col("r_lat"), F.col("r_lon"), size)), bound=right_bound)
     joined = probes.join(indexed, "_cell").drop("_cell")
     dist = haversine_km(F.col("l_lat"), F.col("l_lon"), F.col("r_lat"), F.col("r_lon"))
     return joined.withColumn("distance_km", dist).where(F.col("distance_km") <= km)
@@ -87,6 +89,7 @@ def nearest(left: DataFrame, left_key: str, right: DataFrame, right_key: str, st
     number of rounds.
     """
     pending = cut_lineage(left.select(left_key, "lat", "lon"))
+    right = cut_lineage(right.select(right_key, "lat", "lon"))
     size = chord_for_km(start_km)
     results = []
     while True:

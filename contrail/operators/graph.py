@@ -42,8 +42,11 @@ def shortest_hops(edges: DataFrame, source: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node on an edge with the smallest node of its undirected component.
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes.
+    Min-label propagation with pointer jumping: each round every node takes
+    the smallest label among itself and its neighbours, then the label of
+    that label, which roughly halves the remaining distance to the minimum.
+    The round's change flag is computed with the round's checkpoint, so the
+    convergence test only reads the checkpointed rows.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
@@ -54,9 +57,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while True:
         offered = labels.join(both, labels["node"] == both["src"]).select(F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        updated = cut_lineage(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        if changed.isEmpty():
-            return updated
-        labels = updated
+        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        hop = best.select(F.col("node").alias("_via"), F.col("label").alias("_next"))
+        jumped = best.join(hop, best["label"] == hop["_via"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label")
+        )
+        rounds = cut_lineage(
+            jumped.join(labels.withColumnRenamed("label", "_old"), "node").withColumn(
+                "_changed", F.col("label") != F.col("_old")
+            ).drop("_old")
+        )
+        labels = rounds.select("node", "label")
+        if rounds.where(F.col("_changed")).isEmpty():
+            return labels

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after checking the dimension's size.
 
-    Counting is one cheap job over a small table. A larger dimension falls
-    back to a shuffled join, where adaptive execution splits skewed keys.
+    The check counts ``bound`` when given - a table known to have at least as
+    many rows as ``dim``, such as the raw table it is derived from, whose
+    Parquet row count comes from file metadata - and ``dim`` itself otherwise.
+    A larger dimension falls back to a shuffled join, where adaptive
+    execution splits skewed keys.
     """
     if dim.isStreaming:
         return dim
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    rows = (bound if bound is not None else dim).count()
+    return F.broadcast(dim) if rows <= max_rows else dim

@@ -129,7 +129,9 @@ def airport_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = roles.groupBy("iata").agg(
         F.sum("d").cast("bigint").alias("departing"), F.sum("a").cast("bigint").alias("arriving")
     )
-    dim = broadcast_if_small(P.dimension(spark, data_dir).select("iata", "Name", "country_code"))
+    dim = broadcast_if_small(
+        P.dimension(spark, data_dir).select("iata", "Name", "country_code"), bound=P.dimension_bound(spark, data_dir)
+    )
     return counts.join(dim, "iata", "left").select("iata", "Name", "country_code", "departing", "arriving")
 
 
@@ -137,7 +139,8 @@ def country_flight_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per departure country, current flights by type."""
     state = _state(spark, data_dir)
     dim = broadcast_if_small(
-        P.dimension(spark, data_dir).select(F.col("iata").alias("dep_iata"), "country_code")
+        P.dimension(spark, data_dir).select(F.col("iata").alias("dep_iata"), "country_code"),
+        bound=P.dimension_bound(spark, data_dir),
     )
     joined = state.join(dim, "dep_iata", "inner").where(
         F.col("country_code").isNotNull() & (F.col("country_code") != "")

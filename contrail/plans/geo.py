@@ -33,19 +33,23 @@ def _airport_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every current aircraft, the nearest listed airport and its distance."""
-    return nearest(_aircraft_points(spark, data_dir), "reg_number", _airport_points(spark, data_dir), "iata")
+    return nearest(_aircraft_points(spark, data_dir), "reg_number", _airport_points(spark, data_dir), "iata", start_km=300.0)
 
 
 def aircraft_near_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (airport, aircraft) pair within 50 km."""
-    pairs = pairs_within(_aircraft_points(spark, data_dir), _airport_points(spark, data_dir), NEAR_AIRPORT_KM)
+    pairs = pairs_within(
+        _aircraft_points(spark, data_dir), _airport_points(spark, data_dir), NEAR_AIRPORT_KM,
+        right_bound=P.dimension_bound(spark, data_dir),
+    )
     return pairs.select("iata", "reg_number", "distance_km")
 
 
 def _arrival_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     state = read_table(spark, data_dir, "flight_state")
     dim = broadcast_if_small(
-        _airport_points(spark, data_dir).select(F.col("iata").alias("arr_iata"), F.col("lat").alias("_alat"), F.col("lon").alias("_alon"))
+        _airport_points(spark, data_dir).select(F.col("iata").alias("arr_iata"), F.col("lat").alias("_alat"), F.col("lon").alias("_alon")),
+        bound=P.dimension_bound(spark, data_dir),
     )
     joined = state.select("reg_number", "arr_iata", "position").join(dim, "arr_iata")
     dist = haversine_km(F.col("position.lat"), F.col("position.lon"), F.col("_alat"), F.col("_alon"))
@@ -74,7 +78,7 @@ def arrivals_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle length and report count of every route between two listed airports."""
     routes = P.enriched(spark, data_dir).groupBy("dep_iata", "arr_iata").agg(F.count(F.lit(1)).alias("reports"))
-    pts = broadcast_if_small(_airport_points(spark, data_dir))
+    pts = broadcast_if_small(_airport_points(spark, data_dir), bound=P.dimension_bound(spark, data_dir))
     dep = pts.select(F.col("iata").alias("dep_iata"), F.col("lat").alias("_dlat"), F.col("lon").alias("_dlon"))
     arr = pts.select(F.col("iata").alias("arr_iata"), F.col("lat").alias("_alat"), F.col("lon").alias("_alon"))
     joined = routes.join(dep, "dep_iata").join(arr, "arr_iata")

@@ -26,12 +26,17 @@ def dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_dimension(read_table(spark, data_dir, "airports"))
 
 
+def dimension_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw airport list: at least as many rows as the dimension, counted from metadata."""
+    return read_table(spark, data_dir, "airports")
+
+
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(read_table(spark, data_dir, "flight_messages", spread=True))
 
 
 def enriched(spark: SparkSession, data_dir: str, on_missing: str = "zero") -> DataFrame:
-    return enrich(decoded(spark, data_dir), dimension(spark, data_dir), on_missing)
+    return enrich(decoded(spark, data_dir), dimension(spark, data_dir), on_missing, dimension_bound(spark, data_dir))
 
 
 def conformed(spark: SparkSession, data_dir: str) -> DataFrame:

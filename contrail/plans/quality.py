@@ -123,7 +123,9 @@ def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("u"),
         "reg_number",
     ).select("u.code", "u.dep", "u.arr", "reg_number").where(F.col("code").isNotNull())
-    known = broadcast_if_small(P.dimension(spark, data_dir).select(F.col("iata").alias("code")))
+    known = broadcast_if_small(
+        P.dimension(spark, data_dir).select(F.col("iata").alias("code")), bound=P.dimension_bound(spark, data_dir)
+    )
     unknown = uses.join(known, "code", "left_anti")
     return unknown.groupBy("code").agg(
         F.sum("dep").cast("bigint").alias("dep_reports"),

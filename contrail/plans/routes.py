@@ -16,7 +16,7 @@ TOP_ROUTES = 20
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted reports whose two airports are both listed and differ."""
     rows = P.conformed(spark, data_dir).select("dep_iata", "arr_iata")
-    matched = join_airports(rows, P.dimension(spark, data_dir), how="inner")
+    matched = join_airports(rows, P.dimension(spark, data_dir), how="inner", dim_bound=P.dimension_bound(spark, data_dir))
     return matched.select("dep_iata", "arr_iata").where(F.col("dep_iata") != F.col("arr_iata"))
 
 

@@ -25,11 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     left as it is.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the cluster's cores when ``df`` has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from contrail.sources.airports import airport_dimension
 from contrail.sources.flight_csv import csv_typed_and_rejects
 from contrail.sources.messages import report_fields, with_decode
 from contrail.sources.snapshots import snapshot_records
-from contrail.sources.tables import path_exists, read_table, stream_table
+from contrail.sources.tables import path_exists, read_table, spread_rows, stream_table
 
 
 @dataclass
@@ -67,7 +67,7 @@ def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun)
     out = run.out_dir
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = with_decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = with_decode(spread_rows(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_batch(
                 decoded.where(F.col("reason").isNotNull()).select(*MESSAGE_ID_COLUMNS, "reason"),
