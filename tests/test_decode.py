@@ -37,6 +37,10 @@ CASES = [
     (None, "empty"),
     (b'{"flag": "\xff\xfeDE", "lat": 1.0, "lng": 2.0}', None),
     (b'{"position": null, "v_speed": -3}', None),
+    (b'{"hex": {"a": 1}, "reg_number": "N5"}', "bad_field"),
+    (b'{"flag": true, "status": ["x"]}', "bad_field"),
+    (b'{"status": "true", "flag": "[x", "hex": "{abcd"}', None),
+    (b'{"flag": false, "alt": NaN}', "bad_field"),
 ]
 
 
