@@ -1,4 +1,9 @@
-"""Streaming jobs: enrichment, quarantine, CSV ingest, state tables, counts, dedup."""
+"""Streaming jobs: enrichment, quarantine, CSV ingest, state tables, counts, dedup.
+
+Message jobs read the landed message files of ``data_dir`` by default; pass
+``source`` (for example ``contrail.sources.kafka.stream_topic(...)``) to run
+them on a live topic instead. The airport list is always read from ``data_dir``.
+"""
 
 from __future__ import annotations
 
@@ -58,7 +63,7 @@ def read_batches(spark: SparkSession, root: str, schema_of: DataFrame) -> DataFr
     return spark.read.parquet(root).drop("batch")
 
 
-def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun) -> StreamingQuery:
+def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
     """Messages to the current-state table, with quarantine and rejects side outputs.
 
     Writes ``state``, ``quarantine`` and ``rejects`` under ``run.out_dir``.
@@ -90,7 +95,7 @@ def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun)
         finally:
             decoded.unpersist()
 
-    source = stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
+    source = source if source is not None else stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
     return run.start(source.writeStream.foreachBatch(each_batch))
 
 
@@ -118,18 +123,18 @@ def start_snapshots_to_state(spark: SparkSession, data_dir: str, run: StreamRun)
     return run.start(source.writeStream.foreachBatch(each_batch))
 
 
-def start_enrich(spark: SparkSession, data_dir: str, run: StreamRun) -> StreamingQuery:
+def start_enrich(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
     """Enriched messages appended to ``<out_dir>/enriched`` (exactly-once file sink)."""
     dim = static_dimension(spark, data_dir)
-    source = stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
+    source = source if source is not None else stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
     reports = with_decode(source).select(*MESSAGE_ID_COLUMNS, *report_fields("_r"))
     enriched = enrich(reports, dim)
     return run.start(enriched.writeStream.format("parquet").option("path", f"{run.out_dir}/enriched").outputMode("append"))
 
 
-def start_quarantine(spark: SparkSession, data_dir: str, run: StreamRun) -> StreamingQuery:
+def start_quarantine(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
     """Undecodable messages appended to ``<out_dir>/quarantine`` with their reason."""
-    source = stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
+    source = source if source is not None else stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
     bad = with_decode(source).where(F.col("reason").isNotNull()).select(*MESSAGE_ID_COLUMNS, "reason")
     return run.start(bad.writeStream.format("parquet").option("path", f"{run.out_dir}/quarantine").outputMode("append"))
 
@@ -153,14 +158,14 @@ def start_csv_ingest(spark: SparkSession, data_dir: str, run: StreamRun) -> Stre
     return run.start(source.writeStream.foreachBatch(each_batch))
 
 
-def start_type_counts(spark: SparkSession, data_dir: str, run: StreamRun) -> StreamingQuery:
+def start_type_counts(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
     """Running report counts per flight type, kept in the stream's state store.
 
     Each batch writes the counts it changed into its own folder; counts only
     grow, so readers take the largest per type.
     """
     dim = static_dimension(spark, data_dir)
-    source = stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
+    source = source if source is not None else stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
     reports = with_decode(source).select(*MESSAGE_ID_COLUMNS, *report_fields("_r"))
     counts = enrich(reports, dim).groupBy("type").agg(F.count(F.lit(1)).alias("reports"))
     out = run.out_dir
@@ -171,13 +176,13 @@ def start_type_counts(spark: SparkSession, data_dir: str, run: StreamRun) -> Str
     return run.start(counts.writeStream.outputMode("update").foreachBatch(each_batch))
 
 
-def start_redelivery_dedup(spark: SparkSession, data_dir: str, run: StreamRun) -> StreamingQuery:
+def start_redelivery_dedup(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
     """First arrival of every distinct payload, across micro-batches and restarts.
 
     The stream's state keeps one small entry per payload digest; each batch
     writes the entries it touched, and readers take the earliest per digest.
     """
-    source = stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
+    source = source if source is not None else stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
     keyed = source.where(F.col("payload").isNotNull() & (F.octet_length("payload") > 0)).select(
         F.sha2("payload", 256).alias("digest"), F.struct(*P.MESSAGE_ORDER).alias("arrival")
     )
