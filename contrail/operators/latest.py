@@ -24,7 +24,8 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], columns: list[str]
     order_struct = F.struct(*[F.col(c) for c in order])
     payload = [F.col(c) for c in columns if c != key]
     if keep_order_as:
-        payload.append(order_struct.alias(keep_order_as))
+        kept = F.col(order[0]) if len(order) == 1 else order_struct
+        payload.append(kept.alias(keep_order_as))
     agg = df.groupBy(key).agg(F.max_by(F.struct(*payload), order_struct).alias("_row"))
     out = [F.col(key)] + [F.col("_row").getField(c).alias(c) for c in columns if c != key]
     if keep_order_as:

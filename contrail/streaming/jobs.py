@@ -36,6 +36,8 @@ class StreamRun:
     out_dir: str
     available_now: bool = True
     max_files_per_trigger: int | None = None
+    # A state-table stream folds its batches into a snapshot every this many batches.
+    snapshot_every: int = 20
 
     def start(self, writer) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.checkpoint)
@@ -90,6 +92,8 @@ def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun,
                     accepted, "reg_number", P.MESSAGE_ORDER, SERVING_COLUMNS, keep_order_as=state_table.ORDER_COLUMN
                 )
                 state_table.write_state_batch(reduced, f"{out}/state", batch_id)
+                if batch_id % run.snapshot_every == run.snapshot_every - 1:
+                    state_table.snapshot_state(spark, f"{out}/state", batch_id)
             finally:
                 classified.unpersist()
         finally:
@@ -116,6 +120,8 @@ def start_snapshots_to_state(spark: SparkSession, data_dir: str, run: StreamRun)
                 accepted, "reg_number", P.SNAPSHOT_ORDER, SERVING_COLUMNS, keep_order_as=state_table.ORDER_COLUMN
             )
             state_table.write_state_batch(reduced, f"{out}/state", batch_id)
+            if batch_id % run.snapshot_every == run.snapshot_every - 1:
+                state_table.snapshot_state(spark, f"{out}/state", batch_id)
         finally:
             classified.unpersist()
 
