@@ -1,7 +1,8 @@
 """Per-aircraft movement: tracks, legs, transitions, jumps, activity, staleness.
 
-Ordered per-aircraft work is bucketed by the hour of the report time so a
-busy aircraft is spread over many tasks (see ``contrail.operators.sequences``).
+Ordered per-aircraft work is cut into per-aircraft time buckets sized to the
+aircraft's own report count, so a busy aircraft is spread over many tasks
+(see ``contrail.operators.sequences``).
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import haversine_km, same_values
-from contrail.operators.sequences import consecutive_pairs, runs
+from contrail.operators.sequences import consecutive_pairs, runs, with_time_buckets
 from contrail.plans import pipeline as P
 from contrail.plans.state import messages_to_state
 from contrail.schemas import REPORT_COLUMNS
@@ -22,29 +23,37 @@ REPORT_TIME_ORDER = ["updated", *P.MESSAGE_ORDER]
 MAX_PLAUSIBLE_KMH = 1500.0
 
 
+def _reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted reports that carry a report time."""
+    return P.conformed(spark, data_dir).where(F.col("updated").isNotNull())
+
+
 def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted reports that carry a report time, with their hour bucket."""
-    return P.conformed(spark, data_dir).where(F.col("updated").isNotNull()).withColumn(
-        "_hour", F.floor(F.col("updated") / HOUR)
-    )
+    """Accepted reports that carry a report time, with their per-aircraft time bucket."""
+    return with_time_buckets(_reported(spark, data_dir), "reg_number", "updated")
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+def _distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (updated, lat, lon) per aircraft."""
     return (
-        _timed(spark, data_dir)
-        .select("reg_number", "updated", F.col("position.lat").alias("lat"), F.col("position.lon").alias("lon"), "_hour")
+        _reported(spark, data_dir)
+        .select("reg_number", "updated", F.col("position.lat").alias("lat"), F.col("position.lon").alias("lon"))
         .distinct()
     )
 
 
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (updated, lat, lon) per aircraft, with their per-aircraft time bucket."""
+    return with_time_buckets(_distinct_points(spark, data_dir), "reg_number", "updated")
+
+
 def aircraft_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's distinct positions, ordered by report time, then lat, then lon.
 
     Positions are de-duplicated before grouping, so repeats never reach the
     per-aircraft array.
     """
-    pts = _points(spark, data_dir)
+    pts = _distinct_points(spark, data_dir)
     grouped = pts.groupBy("reg_number").agg(
         F.array_sort(F.collect_list(F.struct("updated", "lat", "lon"))).alias("points")
     )
@@ -56,7 +65,7 @@ def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     legs = runs(
         _timed(spark, data_dir),
         key="reg_number",
-        bucket="_hour",
+        bucket="_bucket",
         order=REPORT_TIME_ORDER,
         run_values=["flight_iata", "dep_iata", "arr_iata"],
         min_max=["updated"],
@@ -83,15 +92,15 @@ def hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct aircraft and reports per hour of report time."""
-    timed = _timed(spark, data_dir)
-    return timed.groupBy((F.col("_hour") * HOUR).cast("bigint").alias("hour_start")).agg(
+    timed = _reported(spark, data_dir)
+    return timed.groupBy((F.floor(F.col("updated") / HOUR) * HOUR).cast("bigint").alias("hour_start")).agg(
         F.count_distinct("reg_number").alias("aircraft"), F.count(F.lit(1)).alias("reports")
     )
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of status changes between consecutive reports of an aircraft."""
-    pairs = consecutive_pairs(_timed(spark, data_dir), "reg_number", "_hour", REPORT_TIME_ORDER, ["status"])
+    pairs = consecutive_pairs(_timed(spark, data_dir), "reg_number", "_bucket", REPORT_TIME_ORDER, ["status"])
     changed = pairs.select(F.col("prev.status").alias("from_status"), F.col("cur.status").alias("to_status")).where(
         F.col("from_status").isNotNull() & F.col("to_status").isNotNull() & (F.col("from_status") != F.col("to_status"))
     )
@@ -101,7 +110,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive positions of an aircraft implying more than 1500 km/h over the ground."""
     pairs = consecutive_pairs(
-        _points(spark, data_dir), "reg_number", "_hour", ["updated", "lat", "lon"], ["updated", "lat", "lon"]
+        _points(spark, data_dir), "reg_number", "_bucket", ["updated", "lat", "lon"], ["updated", "lat", "lon"]
     ).where(F.col("cur.updated") > F.col("prev.updated"))
     dist = haversine_km(F.col("prev.lat"), F.col("prev.lon"), F.col("cur.lat"), F.col("cur.lon"))
     out = pairs.select(
@@ -116,10 +125,12 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """API records that are an aircraft's first or differ from its previous record."""
     recs = P.snapshot_reports(spark, data_dir).where(F.col("reg_number").isNotNull()).withColumn(
-        "_hour", F.floor(F.unix_seconds("fetched_at") / HOUR)
+        "_fetched", F.unix_micros("fetched_at")
     )
     values = ["snapshot_id", "element_index", *REPORT_COLUMNS]
-    pairs = consecutive_pairs(recs, "reg_number", "_hour", P.SNAPSHOT_ORDER, values)
+    pairs = consecutive_pairs(
+        with_time_buckets(recs, "reg_number", "_fetched"), "reg_number", "_bucket", P.SNAPSHOT_ORDER, values
+    )
     repeats = pairs.where(
         same_values([F.col(f"prev.{c}") for c in REPORT_COLUMNS], [F.col(f"cur.{c}") for c in REPORT_COLUMNS])
     ).select(F.col("cur.snapshot_id").alias("snapshot_id"), F.col("cur.element_index").alias("element_index"))
