@@ -13,3 +13,17 @@ from contrail.functions.columns import (
     same_values,
     zero_point,
 )
+
+__all__ = [
+    "clean_hex",
+    "decimal_text",
+    "epoch_seconds",
+    "flight_type",
+    "haversine_km",
+    "integer_text",
+    "point",
+    "point_is_valid",
+    "position_present",
+    "same_values",
+    "zero_point",
+]

@@ -146,3 +146,23 @@ def stale_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.where(F.col("updated").isNull() | (F.col("updated") < newest - HOUR)).select(
         "reg_number", "updated", (newest - F.col("updated")).cast("bigint").alias("age_seconds")
     )
+
+
+def route_leg_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per departure-arrival route: legs flown and their duration in seconds (mean, median, 90th percentile).
+
+    A leg's duration runs from its first to its last report. Percentiles come
+    from a bounded-memory sketch, so a busy route costs no more than a quiet one.
+    """
+    legs = flight_legs(spark, data_dir).where(F.col("dep_iata").isNotNull() & F.col("arr_iata").isNotNull())
+    duration = (F.col("last_updated") - F.col("first_updated")).alias("duration")
+    pct = F.percentile_approx("duration", [0.5, 0.9], 10_000)
+    return (
+        legs.select("dep_iata", "arr_iata", duration)
+        .groupBy("dep_iata", "arr_iata")
+        .agg(F.count(F.lit(1)).alias("legs"), F.avg("duration").alias("mean_seconds"), pct.alias("_p"))
+        .select(
+            "dep_iata", "arr_iata", "legs", "mean_seconds",
+            F.col("_p")[0].alias("median_seconds"), F.col("_p")[1].alias("p90_seconds"),
+        )
+    )

@@ -77,3 +77,22 @@ def test_arrivals_board_and_near_airports(spark, small_dir):
     near = [{"iata": a["iata"], "reg_number": s["reg_number"]} for s in st for a in dim.values()
             if _hav(s["position"]["lat"], s["position"]["lon"], a["lat"], a["lon"]) <= 50.0]
     assert_same(geo.aircraft_near_airports(spark, small_dir).select("iata", "reg_number").collect(), near, ["iata", "reg_number"])
+
+
+def test_route_leg_durations(spark, small_dir):
+    import math
+
+    legs = movement.flight_legs(spark, small_dir).collect()
+    durations = collections.defaultdict(list)
+    for leg in legs:
+        if leg.dep_iata is not None and leg.arr_iata is not None:
+            durations[(leg.dep_iata, leg.arr_iata)].append(leg.last_updated - leg.first_updated)
+    got = {(r.dep_iata, r.arr_iata): r for r in movement.route_leg_durations(spark, small_dir).collect()}
+    assert set(got) == set(durations)
+    for k, vals in durations.items():
+        r = got[k]
+        vals.sort()
+        assert r.legs == len(vals) and abs(r.mean_seconds - sum(vals) / len(vals)) < 1e-6
+        for p, v in ((0.5, r.median_seconds), (0.9, r.p90_seconds)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(i - math.ceil(p * len(vals))) for i in ranks) <= 0.01 * len(vals) + 1
