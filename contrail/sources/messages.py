@@ -42,30 +42,19 @@ def _is_json_object(text: Column) -> Column:
 
 
 _TEXT_FIELDS = [f.name for f in REPORT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+# A text field's key followed by a value that opens an object or array, or is true / false.
+_TEXT_KEY_WITH_NON_TEXT = r'"(' + "|".join(_TEXT_FIELDS) + r')"\s*:\s*[\[{tf]'
 
 
-def _looks_like_json_value(c: Column) -> Column:
-    """Text the parser may have copied from an object, array or boolean rather than a string."""
-    return F.coalesce(c.startswith("{") | c.startswith("[") | c.isin("true", "false"), F.lit(False))
+def non_text_keys(text: Column) -> Column:
+    """Names of text fields whose JSON value is an object, array or boolean.
 
-
-def _non_text_fields(text: Column, parsed: Column) -> dict[str, Column]:
-    """Per text field, whether its JSON value was an object, array or boolean.
-
-    The parser turns such a value into its JSON text. Only rows where some
-    text field looks like one are re-read as a variant to learn the value's
-    real kind, so clean rows pay for a prefix test per field.
+    The parser would turn such a value into its JSON text. Inside a JSON
+    string every quote is escaped, so an unescaped ``"name":`` is always a
+    key; one scan of the payload finds them. A key of the same name inside
+    the nested position object would also be listed.
     """
-    suspects = {name: _looks_like_json_value(parsed.getField(name)) for name in _TEXT_FIELDS}
-    any_suspect = None
-    for c in suspects.values():
-        any_suspect = c if any_suspect is None else any_suspect | c
-    variant = F.when(any_suspect, F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1 0")))
-    out = {}
-    for name, suspect in suspects.items():
-        kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant"))
-        out[name] = suspect & F.coalesce(kind.rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(False))
-    return out
+    return F.regexp_extract_all(text, F.lit(_TEXT_KEY_WITH_NON_TEXT), 1)
 
 
 def with_decode(messages: DataFrame) -> DataFrame:
@@ -83,26 +72,22 @@ def with_decode(messages: DataFrame) -> DataFrame:
     p = F.col("_p")
     corrupt = p.getField(CORRUPT)
     not_object = p.isNull() | F.when(corrupt.isNotNull(), ~_is_json_object(F.col("_text"))).otherwise(F.lit(False))
-    non_text = _non_text_fields(F.col("_text"), p)
-    staged = staged.withColumn("_not_object", not_object).withColumn(
-        "_non_text", F.struct(*[c.alias(n) for n, c in non_text.items()])
-    )
-    nt = F.col("_non_text")
+    staged = staged.withColumn("_not_object", not_object).withColumn("_nt", non_text_keys(F.col("_text")))
+    nt = F.col("_nt")
     fields = [
-        F.when(~F.col("_not_object") & ~nt.getField(n), p.getField(n)).alias(n) if n in non_text
+        F.when(~F.col("_not_object") & ~F.array_contains(nt, n), p.getField(n)).alias(n)
+        if n in _TEXT_FIELDS
         else F.when(~F.col("_not_object"), p.getField(n)).alias(n)
         for n in REPORT_COLUMNS
     ]
-    any_non_text = None
-    for n in non_text:
-        any_non_text = nt.getField(n) if any_non_text is None else any_non_text | nt.getField(n)
+    any_non_text = F.size(nt) > 0
     reason = (
         F.when(F.col("payload").isNull() | (F.octet_length("payload") == 0), F.lit("empty"))
         .when(F.col("_not_object"), F.lit("not_object"))
         .when(corrupt.isNotNull() | any_non_text, F.lit("bad_field"))
     )
     out = staged.withColumn("_r", F.struct(*fields)).withColumn("reason", reason).drop(
-        "_text", "_p", "_not_object", "_non_text"
+        "_text", "_p", "_not_object", "_nt"
     )
     return parsed_once(out)
 
