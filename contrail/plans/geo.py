@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from contrail.functions.columns import haversine_km
 from contrail.operators.geo import nearest, pairs_within
 from contrail.operators.joins import broadcast_if_small
+from contrail.operators.sequences import runs, with_time_buckets
 from contrail.plans import pipeline as P
 from contrail.sources.tables import read_table
 
@@ -88,3 +89,41 @@ def route_distance(spark: SparkSession, data_dir: str) -> DataFrame:
         haversine_km(F.col("_dlat"), F.col("_dlon"), F.col("_alat"), F.col("_alon")).alias("distance_km"),
         "reports",
     )
+
+
+def airport_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of aircraft at airports: runs of consecutive reports within 50 km of the same airport.
+
+    Each accepted report with a report time is tagged with its nearest listed
+    airport within 50 km (none when farther), by the exact grid join. A visit
+    is a maximal run of an aircraft's consecutive reports, in report-time
+    order, tagged with the same airport; it gives the first and last report
+    time and the dwell in seconds between them.
+    """
+    reports = P.conformed(spark, data_dir).where(F.col("updated").isNotNull())
+    ids = ["partition_id", "msg_offset", "msg_ts"]
+    points = reports.select(
+        *ids, "reg_number", "updated", F.col("position.lat").alias("lat"), F.col("position.lon").alias("lon")
+    ).distinct()
+    near = pairs_within(
+        points.select(*ids, "lat", "lon"), _airport_points(spark, data_dir), NEAR_AIRPORT_KM,
+        right_bound=P.dimension_bound(spark, data_dir),
+    )
+    closest = near.groupBy(*ids).agg(F.min(F.struct("distance_km", "iata")).getField("iata").alias("near_iata"))
+    tagged = points.join(closest, ids, "left")
+    visits = runs(
+        with_time_buckets(tagged, "reg_number", "updated"),
+        key="reg_number",
+        bucket="_bucket",
+        order=["updated", "msg_ts", "partition_id", "msg_offset"],
+        run_values=["near_iata"],
+        min_max=["updated"],
+    ).where(F.col("near_iata").isNotNull())
+    return visits.select(
+        "reg_number",
+        F.col("near_iata").alias("iata"),
+        F.col("min_updated").alias("arrived"),
+        F.col("max_updated").alias("left"),
+        (F.col("max_updated") - F.col("min_updated")).alias("dwell_seconds"),
+        F.col("reports"),
+    )

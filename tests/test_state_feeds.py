@@ -96,3 +96,38 @@ def test_route_leg_durations(spark, small_dir):
         for p, v in ((0.5, r.median_seconds), (0.9, r.p90_seconds)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(i - math.ceil(p * len(vals))) for i in ranks) <= 0.01 * len(vals) + 1
+
+
+def test_airport_dwell_times(spark, small_dir):
+    from test_movement_geo_graph import _hav
+
+    m = M.pipeline(small_dir)
+    dim = list(m["dim"].values())
+    seen, points = set(), []
+    for r in m["accepted"]:
+        key = (r["partition_id"], r["msg_offset"], r["msg_ts"])
+        if r["updated"] is None or key in seen:
+            continue
+        seen.add(key)
+        lat, lon = r["position"]
+        best = min(((_hav(lat, lon, a["lat"], a["lon"]), a["iata"]) for a in dim), default=None)
+        near = best[1] if best is not None and best[0] <= 50.0 else None
+        points.append((r["reg_number"], r["updated"], *key, near))
+    by = collections.defaultdict(list)
+    for p in points:
+        by[p[0]].append(p)
+    expected = []
+    for reg, rows in by.items():
+        rows.sort(key=lambda p: (p[1], p[4], p[2], p[3]))
+        run = []
+        for p in rows + [None]:
+            if run and (p is None or p[5] != run[-1][5]):
+                if run[-1][5] is not None:
+                    ups = [x[1] for x in run]
+                    expected.append({"reg_number": reg, "iata": run[-1][5], "arrived": min(ups), "left": max(ups),
+                                     "dwell_seconds": max(ups) - min(ups), "reports": len(run)})
+                run = []
+            if p is not None:
+                run.append(p)
+    cols = ["reg_number", "iata", "arrived", "left", "dwell_seconds", "reports"]
+    assert_same(geo.airport_dwell_times(spark, small_dir).collect(), expected, cols)
