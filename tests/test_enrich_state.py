@@ -18,6 +18,7 @@ from contrail.sources.airports import airport_dimension, airport_rejects
 
 @pytest.fixture(scope="module")
 def airports(spark):
+    # Made-up airport list: repeated codes, a blank latitude, country NA, a lower-case code.
     rows = [
         (1, "AAA", "X", "Alpha", "10.0", "20.0"),
         (2, "BBB", "X", "Bravo", " 11.5", "21"),
@@ -46,6 +47,7 @@ def test_airport_rejects_reasons(airports):
 
 
 def _reports(spark, rows):
+    """Made-up reports: each row's given fields over a default position and registration."""
     full = []
     for i, r in enumerate(rows):
         base = dict.fromkeys(REPORT_SCHEMA.names)
