@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.enrich import join_airports
+from contrail.operators.serving import serving_conform
 from contrail.operators.graph import connected_components, shortest_hops
 from contrail.plans import pipeline as P
 
@@ -14,10 +14,14 @@ TOP_ROUTES = 20
 
 
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted reports whose two airports are both listed and differ."""
-    rows = P.conformed(spark, data_dir).select("dep_iata", "arr_iata")
-    matched = join_airports(rows, P.dimension(spark, data_dir), how="inner", dim_bound=P.dimension_bound(spark, data_dir))
-    return matched.select("dep_iata", "arr_iata").where(F.col("dep_iata") != F.col("arr_iata"))
+    """Accepted reports whose two airports are both listed and differ.
+
+    Strict enrichment keeps exactly the reports with both airports listed and
+    gives them the same values as the lenient one, so the serving checks
+    accept the same rows.
+    """
+    rows = serving_conform(P.enriched(spark, data_dir, on_missing="drop"))
+    return rows.select("dep_iata", "arr_iata").where(F.col("dep_iata") != F.col("arr_iata"))
 
 
 def route_edges(spark: SparkSession, data_dir: str) -> DataFrame:
