@@ -65,7 +65,9 @@ def with_decode(messages: DataFrame) -> DataFrame:
     ``bad_field`` (an object where a known field holds a value of the wrong kind).
     Text that is not an object yields a struct of nulls, even where the
     parser kept fields it read before the text broke off. The validity check
-    runs only for records the parser marked, so clean rows pay for one parse.
+    runs only for records the parser marked, so clean rows pay for one parse
+    and one key scan; the scan finds text fields whose value is an object,
+    array or boolean, which the parser alone would keep as JSON text.
     """
     text = payload_text("payload")
     staged = messages.withColumn("_text", text).withColumn("_p", parse_report(F.col("_text")))
