@@ -49,9 +49,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(data_dir)
 
 
+_fallback_dir: str | None = None
+
+
+def use_shared_dir_when_unset(path: str) -> None:
+    """Name the folder to use when a session sets no ``spark.checkpoint.dir``.
+
+    For local runs and tests; on a cluster set ``spark.checkpoint.dir`` to shared storage.
+    """
+    global _fallback_dir
+    _fallback_dir = path
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or _fallback_dir
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for job outputs and checkpoints"
