@@ -73,7 +73,14 @@ def with_decode(messages: DataFrame) -> DataFrame:
     staged = messages.withColumn("_text", text).withColumn("_p", parse_report(F.col("_text")))
     p = F.col("_p")
     corrupt = p.getField(CORRUPT)
-    not_object = p.isNull() | F.when(corrupt.isNotNull(), ~_is_json_object(F.col("_text"))).otherwise(F.lit(False))
+    # The parser stops after the first object and ignores anything after it;
+    # one object alone ends with its closing brace once JSON white space is trimmed.
+    ends_as_object = F.rtrim(F.col("_text"), F.lit(" \t\n\r")).endswith("}")
+    not_object = (
+        p.isNull()
+        | F.when(corrupt.isNotNull(), ~_is_json_object(F.col("_text"))).otherwise(F.lit(False))
+        | ~F.coalesce(ends_as_object, F.lit(False))
+    )
     staged = staged.withColumn("_not_object", not_object).withColumn("_nt", non_text_keys(F.col("_text")))
     nt = F.col("_nt")
     fields = [

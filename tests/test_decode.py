@@ -41,6 +41,8 @@ CASES = [
     (b'{"flag": true, "status": ["x"]}', "bad_field"),
     (b'{"status": "true", "flag": "[x", "hex": "{abcd"}', None),
     (b'{"flag": false, "alt": NaN}', "bad_field"),
+    (b'{"hex": "ABCDEF"} trailing', "not_object"),
+    (b'{"hex": "ABCDEF"}\n', None),
 ]
 
 
