@@ -7,7 +7,8 @@ them on a live topic instead. The airport list is always read from ``data_dir``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -220,3 +221,13 @@ def read_first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
         F.col("arrival.msg_offset").alias("msg_offset"),
         F.col("arrival.msg_ts").alias("msg_ts"),
     )
+
+
+def reset_stream(spark: SparkSession, run: StreamRun) -> StreamRun:
+    """Empty the state table a stream keeps and return the run with a fresh checkpoint folder.
+
+    The old checkpoint is left as it is; starting the returned run reads all
+    landed input again, as a reset requires.
+    """
+    state_table.reset_state(spark, f"{run.out_dir}/state")
+    return replace(run, checkpoint=f"{run.checkpoint.rstrip('/')}-reset-{uuid.uuid4().hex[:8]}")
