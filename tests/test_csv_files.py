@@ -76,3 +76,24 @@ def test_kafka_rows_map_to_landed_columns(spark):
     )
     out = as_landed_messages(rows)
     assert out.columns == ["partition_id", "msg_offset", "msg_ts", "topic", "payload"]
+
+
+def test_flight_csv_stream(spark, scratch):
+    from contrail.sources.flight_csv import stream_flight_csv
+
+    # Made-up flight files landing in one folder.
+    folder = f"{scratch}/landing"
+    _write(folder, "a.csv", HEADER + "\nAB12CD,N1,US,1,2,3,4,5,6,X6,A6,K1,AAA,K2,BBB,XA,AA,B738,landed\n")
+    _write(folder, "b.csv", HEADER + "\nAB12CE,N2,US,1,2,3,4,fast,6,X6,A6,K1,AAA,K2,BBB,XA,AA,B738,landed\n")
+    out = f"{scratch}/typed"
+    q = (
+        csv_typed_rows(stream_flight_csv(spark, folder, max_files_per_trigger=1))
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", f"{scratch}/ckpt")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert [(r.hex, r.speed) for r in rows] == [("AB12CD", 5)]
