@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.words import DOWN, FACTOR, prefix_hashes, slice_hashes, texts_in_runs
-from contrail.llm.work import stored
+from contrail.llm.work import release, stored
 
 GRAM = 16
 #: Random number of each byte value; unlike for words, case counts.
@@ -103,12 +103,12 @@ def _with_context(suffixes: DataFrame, length: int) -> DataFrame:
                 bytes_ = [data[a : b + length] for a, b in zip(first.to_pylist(), last.to_pylist(), strict=True)]
                 row = pa.array(np.full(len(own), k))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(row), batch.column("version").take(row), own.field("lead"), own.field("often"), first,
+                    [batch.column("doc_id").take(row), batch.column("version").take(row), own.field("lead"), first,
                      pa.array(bytes_, pa.binary())],
-                    names=["doc_id", "version", "lead", "often", "first", "bytes"],
+                    names=["doc_id", "version", "lead", "first", "bytes"],
                 )
 
-    return suffixes.mapInArrow(task, "doc_id long, version int, lead long, often boolean, first int, bytes binary")
+    return suffixes.mapInArrow(task, "doc_id long, version int, lead long, first int, bytes binary")
 
 
 def string_hashes(contexts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,21 +216,31 @@ def remove_repeats(
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     ).withColumn("version", F.hash("text"))
-    long = texts.where(F.octet_length("text") >= length)
-    sample = stored(_suffixes(long, length), "suffixes")
+    sample = stored(_suffixes(texts, length), "suffixes")
     met = sample.groupBy("lead").agg(F.count("*").alias("n")).where("n > 1").withColumn("often", F.col("n") > most_in_task).drop("n")
-    by_text = sample.join(met, "lead").groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("lead", "often", "first", "last")).alias("suffixes")
+    by_text = stored(
+        sample.join(met, "lead").groupBy("doc_id", "version").agg(
+            F.collect_list(F.struct("lead", "often", "first", "last")).alias("suffixes")
+        ),
+        "suffixes-by-text",
     )
-    around = stored(_with_context(_same_text(long, by_text, "inner").select("doc_id", "version", "text", "suffixes"), length), "contexts")
-
-    ranges = "doc_id long, version int, start long, end long"
-    few = around.where("NOT often").repartitionByRange("lead").sortWithinPartitions("lead")
-    covered = few.mapInArrow(_compare_neighbours(length), ranges)
-    strings = around.where("often").mapInArrow(_spread_strings(length), "doc_id long, version int, string long, start long")
-    repeated = strings.groupBy("string").count().where("count > 1").select("string")
-    spread = strings.join(repeated, "string").select("doc_id", "version", "start", (F.col("start") + length).alias("end"))
-    spans = stored(covered.unionByName(spread).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
+    release(sample)
+
+    def around(often: bool) -> DataFrame:
+        own = by_text.withColumn("suffixes", F.filter("suffixes", lambda s: s["often"] == often)).where(F.size("suffixes") > 0)
+        return _with_context(_same_text(texts, own, "inner").select("doc_id", "version", "text", "suffixes"), length)
+
+    # This plan and the last join both read the texts dealt out by document, which Spark does once.
+    spans = around(often=False).repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(
+        _compare_neighbours(length), "doc_id long, version int, start long, end long"
+    )
+    if not by_text.where(F.exists("suffixes", lambda s: s["often"])).isEmpty():
+        strings = around(often=True).mapInArrow(_spread_strings(length), "doc_id long, version int, string long, start long")
+        repeated = strings.groupBy("string").count().where("count > 1").select("string")
+        spans = spans.unionByName(
+            strings.join(repeated, "string").select("doc_id", "version", "start", (F.col("start") + length).alias("end"))
+        )
+    spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

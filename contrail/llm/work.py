@@ -25,8 +25,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     planner knows their size.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    back.work_path = path
+    return back
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the folders of ``stored`` tables that no later step reads."""
+    for df in tables:
+        jvm = df.sparkSession.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(df.work_path)
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def lower_ascii(text: Column) -> Column:
