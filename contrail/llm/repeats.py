@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ RAW = np.random.default_rng(9).integers(1, 1 << 63, size=256, dtype=np.uint64)
 SEGMENT = 1 << 23
 PLACE = np.uint64((1 << 24) - 1)
 #: Strings are compared in lots of about this many bytes of context.
-LOT = 8_000_000
+LOT = 2_000_000
 
 
 def sampled(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -92,30 +93,53 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(task, "doc_id long, version int, lead long, first int, last int")
 
 
+CONTEXT = "doc_id long, version int, lead long, first int, size int, sure boolean, bytes binary"
+
+
 def _with_context(suffixes: DataFrame, length: int) -> DataFrame:
-    """Each suffix of ``suffixes`` (lists by text) with the bytes of all strings that it stands for."""
+    """Each suffix of ``suffixes`` (lists by text) with the bytes of all strings that it stands for.
+
+    Bytes that a task meets again are not sent again: both places are ``sure`` to be repeated, and only the first
+    keeps its bytes, to be compared with other tasks' suffixes. The others go wherever there is room.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, text in enumerate(batch.column("text")):
-                data, own = text.as_py().encode(), batch.column("suffixes")[k].values
-                first, last = own.field("first"), own.field("last")
-                bytes_ = [data[a : b + length] for a, b in zip(first.to_pylist(), last.to_pylist(), strict=True)]
-                row = pa.array(np.full(len(own), k))
+            seen: dict[bytes, int] = {}
+            columns: list[list] = [[] for _ in range(6)]
+            row, leads, firsts, sizes, sure, parts = columns
+            for k, (text, own) in enumerate(zip(batch.column("text"), batch.column("suffixes"), strict=True)):
+                data = text.as_py().encode()
+                places = (own.values.field(c).to_pylist() for c in ("lead", "first", "last"))
+                for lead, first, last in zip(*places, strict=True):
+                    part = data[first : last + length]
+                    before = seen.setdefault(part, len(row))
+                    again = before < len(row)
+                    if again:
+                        sure[before] = True
+                    row.append(k)
+                    leads.append(hash((lead, k, first)) if again else lead)
+                    firsts.append(first)
+                    sizes.append(len(part))
+                    sure.append(again)
+                    parts.append(b"" if again else part)
+            for start in range(0, len(row), 10_000):
+                row_, leads_, firsts_, sizes_, sure_, parts_ = (c[start : start + 10_000] for c in columns)
+                at = pa.array(row_, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(row), batch.column("version").take(row), own.field("lead"), first,
-                     pa.array(bytes_, pa.binary())],
-                    names=["doc_id", "version", "lead", "first", "bytes"],
+                    [batch.column("doc_id").take(at), batch.column("version").take(at), pa.array(leads_, pa.int64()), pa.array(firsts_, pa.int32()),
+                     pa.array(sizes_, pa.int32()), pa.array(sure_, pa.bool_()), pa.array(parts_, pa.binary())],
+                    names=["doc_id", "version", "lead", "first", "size", "sure", "bytes"],
                 )
 
-    return suffixes.mapInArrow(task, "doc_id long, version int, lead long, first int, bytes binary")
+    return suffixes.mapInArrow(task, CONTEXT)
 
 
 def string_hashes(contexts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all ``length``-byte strings in each context, and the number of strings of each."""
     sizes = sizes_of(contexts)
     data = np.frombuffer(b"".join(contexts.to_pylist()), dtype=np.uint8)
-    counts = sizes - length + 1
+    counts = np.maximum(sizes - length + 1, 0)
     shift = np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(counts) - counts), counts)
     starts = np.arange(counts.sum()) + shift
     return slice_hashes(prefix_hashes(data, RAW), starts, starts + length), counts
@@ -159,9 +183,21 @@ def _compare_neighbours(length: int):
         repeated[order[:-1][same]] = True
         return _covered(rows, repeated, counts, length)
 
+    def known(rows: pa.RecordBatch) -> pa.RecordBatch:
+        rows = rows.filter(rows.column("sure"))
+        start = rows.column("first").to_numpy().astype(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [rows.column("doc_id"), rows.column("version"), pa.array(start), pa.array(start + rows.column("size").to_numpy())],
+            names=["doc_id", "version", "start", "end"],
+        )
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
+            yield known(batch)
+            batch = batch.filter(pc.greater(pc.binary_length(batch.column("bytes")), 0))
+            if not batch.num_rows:
+                continue
             leads = batch.column("lead").to_numpy(zero_copy_only=False)
             changes = np.flatnonzero(leads[1:] != leads[:-1]) + 1
             # Lots are cut only where the leading part changes.
@@ -235,10 +271,13 @@ def remove_repeats(
         _compare_neighbours(length), "doc_id long, version int, start long, end long"
     )
     if not by_text.where(F.exists("suffixes", lambda s: s["often"])).isEmpty():
-        strings = around(often=True).mapInArrow(_spread_strings(length), "doc_id long, version int, string long, start long")
+        common = around(often=True)
+        strings = common.where(F.length("bytes") > 0).mapInArrow(_spread_strings(length), "doc_id long, version int, string long, start long")
         repeated = strings.groupBy("string").count().where("count > 1").select("string")
         spans = spans.unionByName(
             strings.join(repeated, "string").select("doc_id", "version", "start", (F.col("start") + length).alias("end"))
+        ).unionByName(
+            common.where("sure").select("doc_id", "version", F.col("first").cast("long").alias("start"), (F.col("first") + F.col("size")).cast("long").alias("end"))
         )
     spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
