@@ -27,6 +27,8 @@ from contrail.llm.words import shingle_sets
 from contrail.operators.graph import connected_components
 
 BANDS, ROWS = 20, 5
+#: Hash functions in all; those beyond the bands only sharpen the estimate.
+FUNCTIONS = 400
 LANE_BITS = 4
 LANES = np.uint64(0x1111111111111111)
 #: A pair is confirmed on its full sets unless its estimate lies this many standard deviations below the threshold.
@@ -36,16 +38,16 @@ SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, pa
 
 
 _RANDOM = np.random.default_rng(3)
-FACTORS = _RANDOM.integers(1, 1 << 32, size=(BANDS * ROWS, 1), dtype=np.uint32) | np.uint32(1)
-OFFSETS = _RANDOM.integers(0, 1 << 32, size=(BANDS * ROWS, 1), dtype=np.uint32)
+FACTORS = _RANDOM.integers(1, 1 << 32, size=(FUNCTIONS, 1), dtype=np.uint32) | np.uint32(1)
+OFFSETS = _RANDOM.integers(0, 1 << 32, size=(FUNCTIONS, 1), dtype=np.uint32)
 
 
 def minima(hashes: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a set of shingles."""
     low = (hashes >> np.uint64(32)).astype(np.uint32)
-    out = np.full(BANDS * ROWS, 0xFFFFFFFF, dtype=np.uint32)
-    for start in range(0, len(low), 1024):
-        values = low[start : start + 1024] ^ OFFSETS
+    out = np.full(FUNCTIONS, 0xFFFFFFFF, dtype=np.uint32)
+    for start in range(0, len(low), 512):
+        values = low[start : start + 512] ^ OFFSETS
         values *= FACTORS
         np.minimum(out, values.min(axis=1), out=out)
     return out
@@ -64,7 +66,7 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     differ = a ^ b
     differ |= differ >> np.uint64(1)
     differ |= differ >> np.uint64(2)
-    equal = 1 - np.bitwise_count(differ & LANES).sum(axis=-1) / (BANDS * ROWS)
+    equal = 1 - np.bitwise_count(differ & LANES).sum(axis=-1) / FUNCTIONS
     chance = 1 / (1 << LANE_BITS)
     return (equal - chance) / (1 - chance)
 
@@ -72,7 +74,7 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def least_estimate(threshold: float) -> float:
     chance = 1 / (1 << LANE_BITS)
     equal = threshold + (1 - threshold) * chance
-    return threshold - MARGIN * np.sqrt(equal * (1 - equal) / (BANDS * ROWS)) / (1 - chance)
+    return threshold - MARGIN * np.sqrt(equal * (1 - equal) / FUNCTIONS) / (1 - chance)
 
 
 def _signatures(docs: DataFrame, n: int) -> DataFrame:
@@ -85,7 +87,7 @@ def _signatures(docs: DataFrame, n: int) -> DataFrame:
                     continue
                 least = minima(own)
                 bands = [int.from_bytes(hashlib.blake2b(bytes([k]) + b.tobytes(), digest_size=8).digest(), "little", signed=True)
-                         for k, b in enumerate(least.reshape(BANDS, ROWS))]
+                         for k, b in enumerate(least[: BANDS * ROWS].reshape(BANDS, ROWS))]
                 rows.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), bands, pack(least).tobytes()))
             kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], t) for t in kinds]
