@@ -100,7 +100,7 @@ def _compare(threshold: float):
             ids, part = rows["class_id"].to_numpy(), rows["part"].to_numpy()
             vectors = fixed_width(rows["vector"], "<f8")
             linked = vectors @ vectors.T >= threshold
-            if part[0] != part[-1]:
+            if rows["left_part"][0] != rows["right_part"][0]:
                 linked &= part[:, None] != part[None, :]
             np.fill_diagonal(linked, False)
             a, b = np.nonzero(linked)

@@ -34,7 +34,7 @@ LANES = np.uint64(0x1111111111111111)
 #: A pair is confirmed on its full sets unless its estimate lies this many standard deviations below the threshold.
 MARGIN = 4.5
 
-SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, packed binary"
+SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, band_keys binary, packed binary"
 
 
 _RANDOM = np.random.default_rng(3)
@@ -83,15 +83,15 @@ def _signatures(docs: DataFrame, n: int) -> DataFrame:
             rows = []
             for own in shingle_sets(batch.column(1), n):
                 if not len(own):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
                 least = minima(own)
                 bands = [int.from_bytes(hashlib.blake2b(bytes([k]) + b.tobytes(), digest_size=8).digest(), "little", signed=True)
                          for k, b in enumerate(least[: BANDS * ROWS].reshape(BANDS, ROWS))]
-                rows.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), bands, pack(least).tobytes()))
-            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+                rows.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), bands, np.array(bands).tobytes(), pack(least).tobytes()))
+            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], t) for t in kinds]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_shingles", "set_key", "bands", "packed"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_shingles", "set_key", "bands", "band_keys", "packed"])
 
     return docs.mapInArrow(task, SIGNATURE)
 
@@ -124,13 +124,15 @@ def _strangers(least: float):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in groups(batches, ("band", "left_part", "right_part")):
             ids, labels, part = (rows[c].to_numpy() for c in ("class_id", "label", "part"))
-            packed = fixed_width(rows["packed"], "<u8")
+            packed, bands, here = fixed_width(rows["packed"], "<u8"), fixed_width(rows["band_keys"], "<i8"), rows["band"][0].as_py()
             for k in range(len(ids) - 1):
                 later = np.arange(k + 1, len(ids))
                 later = later[labels[later] != labels[k]]
-                if part[0] != part[-1]:
+                if rows["left_part"][0] != rows["right_part"][0]:
                     later = later[part[later] != part[k]]
                 near = later[estimate(packed[k], packed[later]) >= least]
+                # A pair that shares several bands is named in the first of them.
+                near = near[bands[k][(bands[near] == bands[k]).argmax(axis=1)] == here]
                 if len(near):
                     yield _pairs([(np.minimum(ids[k], ids[near]), np.maximum(ids[k], ids[near]))])
 
@@ -188,7 +190,7 @@ def near_duplicates(
     classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
     first = (
         usable.join(classes, "set_key").where("doc_id = class_id").dropDuplicates(["class_id"])
-        .select("class_id", "packed", F.explode("bands").alias("band"))
+        .select("class_id", "band_keys", "packed", F.explode("bands").alias("band"))
     )
     # Most bands are met by one class only and are left here.
     shared = stored(first.join(first.groupBy("band").count().where("count > 1").select("band"), "band"), "bands")
