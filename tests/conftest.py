@@ -13,6 +13,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Spark's Python workers import the library from the repository.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([_ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
+
+
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
