@@ -86,14 +86,15 @@ def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that arrived more than ten minutes after their report time."""
     decoded = P.decoded(spark, data_dir).where(F.col("updated").isNotNull())
-    micros_late = F.unix_micros("msg_ts") - F.col("updated") * F.lit(1_000_000)
+    # Decimals hold any report time a producer may send, be it in seconds, microseconds or nonsense.
+    micros_late = F.unix_micros("msg_ts").cast("decimal(20,0)") - F.col("updated").cast("decimal(20,0)") * F.lit(1_000_000)
     return decoded.where(micros_late > F.lit(600 * 1_000_000)).select(
         "partition_id",
         "msg_offset",
         "msg_ts",
         "reg_number",
         "updated",
-        F.floor(micros_late / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"),
+        F.floor(micros_late / F.lit(1_000_000)).try_cast("bigint").alias("lag_seconds"),
     )
 
 

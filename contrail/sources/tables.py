@@ -37,33 +37,24 @@ def spread_rows(df: DataFrame) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one landed table.
 
-    A file stream watches a folder, so the data folder is watched and only
-    the table's own files are taken: ``<name>.parquet`` and any later
-    ``<name>-<part>.parquet`` landed beside it. Files are taken oldest first;
-    the schema is fixed from the existing table when the stream starts.
+    A table stored as a folder of part files is watched itself, whatever its
+    files are called. A table stored as one file is watched through the data
+    folder, taking ``<name>.parquet`` and any later ``<name>-<part>.parquet``
+    landed beside it. Files are taken oldest first; the schema is fixed from
+    the existing table when the stream starts.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
-
-
-_fallback_dir: str | None = None
-
-
-def use_shared_dir_when_unset(path: str) -> None:
-    """Name the folder to use when a session sets no ``spark.checkpoint.dir``.
-
-    For local runs and tests; on a cluster set ``spark.checkpoint.dir`` to shared storage.
-    """
-    global _fallback_dir
-    _fallback_dir = path
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or _fallback_dir
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for job outputs and checkpoints"
@@ -76,9 +67,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/contrail-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, through the cluster's file system."""
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
