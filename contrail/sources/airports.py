@@ -16,9 +16,17 @@ from contrail.functions.columns import decimal_text
 
 
 def read_airport_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered airport CSV as text, adding ``row_no`` in file order."""
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
-    return raw.withColumn("row_no", F.monotonically_increasing_id())
+    """Read headered airport CSV files as text, adding ``row_no`` in the order of file names and lines.
+
+    Spark deals files to tasks by size, so the order of the files comes from
+    their names. Up to 1,023 files are read together.
+    """
+    raw = spark.read.option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
+    names = sorted(name.rsplit("/", 1)[-1] for name in raw.inputFiles())
+    if len(names) > 1023:
+        raise ValueError("more than 1,023 airport files")
+    file_no = F.array_position(F.lit(names), F.element_at(F.split("_metadata.file_path", "/"), -1))
+    return raw.withColumn("row_no", F.shiftleft(file_no - 1, 53) + F.monotonically_increasing_id())
 
 
 def _typed(airports: DataFrame) -> DataFrame:

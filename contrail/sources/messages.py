@@ -17,7 +17,7 @@ from contrail.schemas import MESSAGE_ID_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 
 CORRUPT = "_corrupt"
 _PARSE_SCHEMA = T.StructType(list(REPORT_SCHEMA.fields) + [T.StructField(CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 
 def payload_text(payload: Column | str = "payload") -> Column:
@@ -36,25 +36,51 @@ def parse_report(text: Column, schema: T.StructType = _PARSE_SCHEMA) -> Column:
 _NON_FINITE_TOKEN = r"([:\[,]\s*)(?:NaN|-?Infinity)"
 
 
+def _finite(text: Column) -> Column:
+    """The JSON text with 0 for each bare NaN or Infinity, which strict parsers refuse."""
+    return F.when(text.rlike("NaN|Infinity"), F.regexp_replace(text, _NON_FINITE_TOKEN, "$1 0")).otherwise(text)
+
+
 def _is_json_object(text: Column) -> Column:
-    """True when the whole text is one valid JSON object (NaN allowed as a number)."""
-    return F.json_object_keys(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1 0")).isNotNull()
+    """True when the whole text is one valid JSON object (NaN allowed as a number).
+
+    As the only element of an array, text with anything after its object is invalid or counts as several.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), _finite(text), F.lit("]"))) == 1
+    # The length check accepts single quotes, which JSON does not know.
+    return F.coalesce(alone & text.rlike(r'^[ \t\r\n]*\{[ \t\r\n]*["}]'), F.lit(False))
 
 
 _TEXT_FIELDS = [f.name for f in REPORT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-# A text field's key followed by a value that opens an object or array, or is true / false.
-_TEXT_KEY_WITH_NON_TEXT = r'"(' + "|".join(_TEXT_FIELDS) + r')"\s*:\s*[\[{tf]'
+_DECIMAL_FIELDS = {"alt": "alt", "dir": "dir", "lat": "position.lat", "lon": "position.lon"}
+# A text field's key before a value that opens an object or array, or is true / false; a decimal field's key before text.
+_NON_TEXT = r'"(' + "|".join(_TEXT_FIELDS) + r')"\s*:\s*[\[{tf]'
+_NON_DECIMAL = r'"(' + "|".join(_DECIMAL_FIELDS) + r')"\s*:\s*"'
 
 
-def non_text_keys(text: Column) -> Column:
-    """Names of text fields whose JSON value is an object, array or boolean.
+def wrong_kind_fields(text: Column) -> Column:
+    """Names of known fields whose value has a kind that the parser would let pass.
 
-    The parser would turn such a value into its JSON text. Inside a JSON
+    It turns an object, array or boolean in a text field into its JSON text,
+    and reads the text "NaN" in a decimal field as a number. Inside a JSON
     string every quote is escaped, so an unescaped ``"name":`` is always a
-    key; one scan of the payload finds them. A key of the same name inside
-    the nested position object would also be listed.
+    key, and one scan finds the few payloads that may hold such a value. Only
+    those are parsed again, to leave out keys of the same name in other objects.
+    Where that fails, as for a repeated key, the scan decides.
     """
-    return F.regexp_extract_all(text, F.lit(_TEXT_KEY_WITH_NON_TEXT), 1)
+    value = F.try_parse_json(_finite(text))
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
+
+    wrong = [F.when(kind(n).rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(n)) for n in _TEXT_FIELDS]
+    wrong += [F.when(kind(path) == "STRING", F.lit(n)) for n, path in _DECIMAL_FIELDS.items()]
+    scanned = F.array_union(*(F.regexp_extract_all(text, F.lit(p), 1) for p in (_NON_TEXT, _NON_DECIMAL)))
+    return (
+        F.when(~text.rlike(f"{_NON_TEXT}|{_NON_DECIMAL}"), F.array().cast("array<string>"))
+        .when(value.isNull(), scanned)
+        .otherwise(F.array_compact(F.array(*wrong)))
+    )
 
 
 def with_decode(messages: DataFrame) -> DataFrame:
@@ -64,36 +90,30 @@ def with_decode(messages: DataFrame) -> DataFrame:
     (not valid JSON, truncated, or not an object at the top level) and
     ``bad_field`` (an object where a known field holds a value of the wrong kind).
     Text that is not an object yields a struct of nulls, even where the
-    parser kept fields it read before the text broke off. The validity check
-    runs only for records the parser marked, so clean rows pay for one parse
-    and one key scan; the scan finds text fields whose value is an object,
-    array or boolean, which the parser alone would keep as JSON text.
+    parser kept fields it read before the text broke off.
     """
     text = payload_text("payload")
     staged = messages.withColumn("_text", text).withColumn("_p", parse_report(F.col("_text")))
     p = F.col("_p")
     corrupt = p.getField(CORRUPT)
-    # The parser stops after the first object and ignores anything after it;
-    # one object alone ends with its closing brace once JSON white space is trimmed.
-    ends_as_object = F.rtrim(F.col("_text"), F.lit(" \t\n\r")).endswith("}")
-    not_object = (
-        p.isNull()
-        | F.when(corrupt.isNotNull(), ~_is_json_object(F.col("_text"))).otherwise(F.lit(False))
-        | ~F.coalesce(ends_as_object, F.lit(False))
-    )
-    staged = staged.withColumn("_not_object", not_object).withColumn("_nt", non_text_keys(F.col("_text")))
+    not_object = p.isNull() | ~_is_json_object(F.col("_text"))
+    staged = staged.withColumn("_not_object", not_object).withColumn("_nt", wrong_kind_fields(F.col("_text")))
     nt = F.col("_nt")
-    fields = [
-        F.when(~F.col("_not_object") & ~F.array_contains(nt, n), p.getField(n)).alias(n)
-        if n in _TEXT_FIELDS
-        else F.when(~F.col("_not_object"), p.getField(n)).alias(n)
-        for n in REPORT_COLUMNS
-    ]
-    any_non_text = F.size(nt) > 0
+
+    def kept(name: str) -> Column:
+        value = p.getField(name)
+        if name == "position":
+            parts = [F.when(~F.array_contains(nt, n), value.getField(n)).alias(n) for n in ("lat", "lon")]
+            value = F.when(value.isNotNull(), F.struct(*parts))
+        good = ~F.col("_not_object")
+        return F.when(good & ~F.array_contains(nt, name), value) if name in (*_TEXT_FIELDS, *_DECIMAL_FIELDS) else F.when(good, value)
+
+    fields = [kept(n).alias(n) for n in REPORT_COLUMNS]
+    any_wrong = F.size(nt) > 0
     reason = (
         F.when(F.col("payload").isNull() | (F.octet_length("payload") == 0), F.lit("empty"))
         .when(F.col("_not_object"), F.lit("not_object"))
-        .when(corrupt.isNotNull() | any_non_text, F.lit("bad_field"))
+        .when(corrupt.isNotNull() | any_wrong, F.lit("bad_field"))
     )
     out = staged.withColumn("_r", F.struct(*fields)).withColumn("reason", reason).drop(
         "_text", "_p", "_not_object", "_nt"

@@ -69,6 +69,18 @@ def test_airport_csv(spark, scratch):
     assert dim["AAA"].Name == "Alpha, New" and dim["AAA"].country_code == "NA"
 
 
+def test_later_airport_file_wins_whatever_its_size(spark, scratch):
+    # Made-up lists; Spark reads the larger file first.
+    header = "iata,icao,Name,country_code,lat,lon\n"
+    _write(f"{scratch}/airs", "2026-01.csv", header + "AAA,XAAA,Old,US,10,20\n")
+    _write(f"{scratch}/airs", "2026-02.csv", header + "AAA,XAAA,New,US,10,20\n" + "BBB,XBBB,Bravo,US,1,2\n" * 50)
+    rows = read_airport_csv(spark, f"{scratch}/airs")
+    assert {r.iata: r.Name for r in airport_dimension(rows).collect()} == {"AAA": "New", "BBB": "Bravo"}
+    _write(f"{scratch}/airs", "2026-03.csv", header + "AAA,XAAA,Newest,US,10,20\n")
+    rows = read_airport_csv(spark, f"{scratch}/airs")
+    assert {r.iata: r.Name for r in airport_dimension(rows).collect()} == {"AAA": "Newest", "BBB": "Bravo"}
+
+
 def test_kafka_rows_map_to_landed_columns(spark):
     rows = spark.createDataFrame(
         [(b"k", b'{"hex": "ABCDEF"}', "flight", 3, 17, None)],

@@ -88,3 +88,30 @@ def test_landed_tables_match_the_model(spark, request, which):
     assert_same(
         reports.decode_quarantine(spark, data_dir).collect(), m["quarantine"], ["partition_id", "msg_offset", "reason"]
     )
+
+
+# Made-up payloads that a lenient parser would read wrongly: the reason and the fields that remain.
+STRICT = [
+    ('{"alt": "NaN", "hex": "A"}', "bad_field", {"hex": "A"}),
+    ('{"alt": "Infinity", "dir": 2.0}', "bad_field", {"dir": 2.0}),
+    ('{"position": {"lat": "NaN", "lon": 2.0}}', "bad_field", {"position": (None, 2.0)}),
+    ("{'hex': 'ABCDEF'}", "not_object", {}),
+    ('{"hex": "A"}{"hex": "B"}', "not_object", {}),
+    ('{"hex": "A"} x}', "not_object", {}),
+    ('{"hex": "A"}}', "not_object", {}),
+    ('{"status": "landed", "extra": {"status": true}}', None, {"status": "landed"}),
+    ('{"status": true, "hex": "A"}', "bad_field", {"hex": "A"}),
+    (" {} ", None, {}),
+]
+
+
+def test_lenient_readings_are_refused(spark):
+    when = dt.datetime(2026, 3, 1)
+    rows = [(0, i, when, "flight", text.encode()) for i, (text, _, _) in enumerate(STRICT)]
+    messages = spark.createDataFrame(rows, MSG_SCHEMA)
+    reasons = {r.msg_offset: r.reason for r in quarantine_messages(messages).collect()}
+    decoded = {r.msg_offset: r.asDict() for r in decode_messages(messages).collect()}
+    known = {"partition_id", "msg_offset", "msg_ts", "topic"}
+    for i, (text, reason, fields) in enumerate(STRICT):
+        assert reasons.get(i) == reason, text
+        assert {k: v for k, v in decoded[i].items() if k not in known and v is not None} == fields, text
