@@ -44,7 +44,7 @@ def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_records(read_table(spark, data_dir, "api_snapshots"))
+    return snapshot_records(read_table(spark, data_dir, "api_snapshots", spread=True))
 
 
 def csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from contrail.schemas import MESSAGE_ID_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 
 CORRUPT = "_corrupt"
-_PARSE_SCHEMA = T.StructType(list(REPORT_SCHEMA.fields) + [T.StructField(CORRUPT, T.StringType())])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 
@@ -26,9 +25,9 @@ def payload_text(payload: Column | str = "payload") -> Column:
     return payload.cast("string")
 
 
-def parse_report(text: Column, schema: T.StructType = _PARSE_SCHEMA) -> Column:
-    """Parse JSON text into the report struct plus the corrupt-record mark."""
-    return F.from_json(text, schema, _PARSE_OPTIONS)
+def parse_report(text: Column, schema: T.StructType = REPORT_SCHEMA) -> Column:
+    """Parse JSON text into the record struct plus the corrupt-record mark."""
+    return F.from_json(text, T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())]), _PARSE_OPTIONS)
 
 
 # Bare NaN / Infinity tokens, which the parser accepts as numbers but a strict
@@ -41,7 +40,7 @@ def _finite(text: Column) -> Column:
     return F.when(text.rlike("NaN|Infinity"), F.regexp_replace(text, _NON_FINITE_TOKEN, "$1 0")).otherwise(text)
 
 
-def _is_json_object(text: Column) -> Column:
+def is_json_object(text: Column) -> Column:
     """True when the whole text is one valid JSON object (NaN allowed as a number).
 
     As the only element of an array, text with anything after its object is invalid or counts as several.
@@ -51,14 +50,20 @@ def _is_json_object(text: Column) -> Column:
     return F.coalesce(alone & text.rlike(r'^[ \t\r\n]*\{[ \t\r\n]*["}]'), F.lit(False))
 
 
-_TEXT_FIELDS = [f.name for f in REPORT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-_DECIMAL_FIELDS = {"alt": "alt", "dir": "dir", "lat": "position.lat", "lon": "position.lon"}
-# A text field's key before a value that opens an object or array, or is true / false; a decimal field's key before text.
-_NON_TEXT = r'"(' + "|".join(_TEXT_FIELDS) + r')"\s*:\s*[\[{tf]'
-_NON_DECIMAL = r'"(' + "|".join(_DECIMAL_FIELDS) + r')"\s*:\s*"'
+def _text_fields(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def wrong_kind_fields(text: Column) -> Column:
+def _decimal_fields(schema: T.StructType) -> dict[str, str]:
+    """Decimal fields with their paths, those of nested objects included."""
+    found = {f.name: f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)}
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            found |= {part.name: f"{f.name}.{part.name}" for part in f.dataType.fields}
+    return found
+
+
+def wrong_kind_fields(text: Column, schema: T.StructType = REPORT_SCHEMA) -> Column:
     """Names of known fields whose value has a kind that the parser would let pass.
 
     It turns an object, array or boolean in a text field into its JSON text,
@@ -68,57 +73,63 @@ def wrong_kind_fields(text: Column) -> Column:
     those are parsed again, to leave out keys of the same name in other objects.
     Where that fails, as for a repeated key, the scan decides.
     """
+    texts, decimals = _text_fields(schema), _decimal_fields(schema)
+    # A text field's key before a value that opens an object or array, or is true / false; a decimal field's key before text.
+    patterns = [r'"(' + "|".join(texts) + r')"\s*:\s*[\[{tf]']
+    if decimals:
+        patterns.append(r'"(' + "|".join(decimals) + r')"\s*:\s*"')
     value = F.try_parse_json(_finite(text))
 
     def kind(path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
 
-    wrong = [F.when(kind(n).rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(n)) for n in _TEXT_FIELDS]
-    wrong += [F.when(kind(path) == "STRING", F.lit(n)) for n, path in _DECIMAL_FIELDS.items()]
-    scanned = F.array_union(*(F.regexp_extract_all(text, F.lit(p), 1) for p in (_NON_TEXT, _NON_DECIMAL)))
+    wrong = [F.when(kind(n).rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(n)) for n in texts]
+    wrong += [F.when(kind(path) == "STRING", F.lit(n)) for n, path in decimals.items()]
+    scanned = F.array_distinct(F.concat(*(F.regexp_extract_all(text, F.lit(p), 1) for p in patterns)))
     return (
-        F.when(~text.rlike(f"{_NON_TEXT}|{_NON_DECIMAL}"), F.array().cast("array<string>"))
+        F.when(~text.rlike("|".join(patterns)), F.array().cast("array<string>"))
         .when(value.isNull(), scanned)
         .otherwise(F.array_compact(F.array(*wrong)))
     )
 
 
+def with_typed_fields(df: DataFrame, text: Column, schema: T.StructType = REPORT_SCHEMA) -> DataFrame:
+    """Add the struct ``_r`` of typed fields, and whether the text is no object (``_not_object``) or has a bad field (``_bad_field``).
+
+    Text that is not an object yields a struct of nulls, even where the
+    parser kept fields it read before the text broke off.
+    """
+    staged = df.withColumn("_text", text).withColumn("_p", parse_report(F.col("_text"), schema))
+    p, wrong, good = F.col("_p"), F.col("_wrong"), ~F.col("_not_object")
+    staged = staged.withColumn("_not_object", p.isNull() | ~is_json_object(F.col("_text")))
+    staged = staged.withColumn("_wrong", wrong_kind_fields(F.col("_text"), schema))
+    checked = {*_text_fields(schema), *_decimal_fields(schema)}
+
+    def kept(field: T.StructField) -> Column:
+        value = p.getField(field.name)
+        if isinstance(field.dataType, T.StructType):
+            parts = [F.when(~F.array_contains(wrong, n), value.getField(n)).alias(n) for n in field.dataType.names]
+            value = F.when(value.isNotNull(), F.struct(*parts))
+        return F.when(good & ~F.array_contains(wrong, field.name) if field.name in checked else good, value).alias(field.name)
+
+    typed = staged.withColumn("_r", F.struct(*[kept(f) for f in schema.fields]))
+    return typed.withColumn("_bad_field", p.getField(CORRUPT).isNotNull() | (F.size(wrong) > 0)).drop("_text", "_p", "_wrong")
+
+
 def with_decode(messages: DataFrame) -> DataFrame:
     """Add the parsed struct ``_r`` and the quarantine ``reason`` (null when clean).
 
     Reasons, checked in order: ``empty`` (null or zero bytes), ``not_object``
     (not valid JSON, truncated, or not an object at the top level) and
     ``bad_field`` (an object where a known field holds a value of the wrong kind).
-    Text that is not an object yields a struct of nulls, even where the
-    parser kept fields it read before the text broke off.
     """
-    text = payload_text("payload")
-    staged = messages.withColumn("_text", text).withColumn("_p", parse_report(F.col("_text")))
-    p = F.col("_p")
-    corrupt = p.getField(CORRUPT)
-    not_object = p.isNull() | ~_is_json_object(F.col("_text"))
-    staged = staged.withColumn("_not_object", not_object).withColumn("_nt", wrong_kind_fields(F.col("_text")))
-    nt = F.col("_nt")
-
-    def kept(name: str) -> Column:
-        value = p.getField(name)
-        if name == "position":
-            parts = [F.when(~F.array_contains(nt, n), value.getField(n)).alias(n) for n in ("lat", "lon")]
-            value = F.when(value.isNotNull(), F.struct(*parts))
-        good = ~F.col("_not_object")
-        return F.when(good & ~F.array_contains(nt, name), value) if name in (*_TEXT_FIELDS, *_DECIMAL_FIELDS) else F.when(good, value)
-
-    fields = [kept(n).alias(n) for n in REPORT_COLUMNS]
-    any_wrong = F.size(nt) > 0
     reason = (
         F.when(F.col("payload").isNull() | (F.octet_length("payload") == 0), F.lit("empty"))
         .when(F.col("_not_object"), F.lit("not_object"))
-        .when(corrupt.isNotNull() | any_wrong, F.lit("bad_field"))
-    )
-    out = staged.withColumn("_r", F.struct(*fields)).withColumn("reason", reason).drop(
-        "_text", "_p", "_not_object", "_nt"
+        .when(F.col("_bad_field"), F.lit("bad_field"))
     )
-    return parsed_once(out)
+    typed = with_typed_fields(messages, payload_text("payload"))
+    return parsed_once(typed.withColumn("reason", reason).drop("_not_object", "_bad_field"))
 
 
 def parsed_once(df: DataFrame) -> DataFrame:
