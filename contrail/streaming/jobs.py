@@ -1,4 +1,4 @@
-"""Streaming jobs: enrichment, quarantine, CSV ingest, state tables, counts, dedup.
+"""Streaming jobs: enrichment, quarantine, CSV ingest, state tables, publishing, counts, dedup.
 
 Message jobs read the landed message files of ``data_dir`` by default; pass
 ``source`` (for example ``contrail.sources.kafka.stream_topic(...)``) to run
@@ -20,6 +20,7 @@ from contrail.operators.latest import latest_per_key
 from contrail.operators.lineage import cut_lineage
 from contrail.operators.serving import narrow_to_serving, with_serving_reason
 from contrail.plans import pipeline as P
+from contrail.plans.publish import as_messages
 from contrail.schemas import MESSAGE_ID_COLUMNS, SERVING_COLUMNS
 from contrail.sources import state_table
 from contrail.sources.airports import airport_dimension
@@ -39,6 +40,12 @@ class StreamRun:
     max_files_per_trigger: int | None = None
     # A state-table stream folds its batches into a snapshot every this many batches.
     snapshot_every: int = 20
+    # Set by a reset, so that the side outputs of the new run start empty.
+    generation: str = ""
+
+    def side_output(self, name: str) -> str:
+        """Folder of a side output, such as ``quarantine``."""
+        return f"{self.out_dir}/{name}{self.generation}"
 
     def start(self, writer) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.checkpoint)
@@ -79,14 +86,14 @@ def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun,
         try:
             _write_batch(
                 decoded.where(F.col("reason").isNotNull()).select(*MESSAGE_ID_COLUMNS, "reason"),
-                f"{out}/quarantine", batch_id,
+                run.side_output("quarantine"), batch_id,
             )
             reports = decoded.select(*MESSAGE_ID_COLUMNS, *report_fields("_r"))
             classified = with_serving_reason(enrich(reports, dim)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 _write_batch(
                     classified.where(F.col("reason").isNotNull()).select(*MESSAGE_ID_COLUMNS, "reg_number", "reason"),
-                    f"{out}/rejects", batch_id,
+                    run.side_output("rejects"), batch_id,
                 )
                 accepted = narrow_to_serving(classified.where(F.col("reason").isNull()))
                 reduced = latest_per_key(
@@ -104,7 +111,7 @@ def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun,
     return run.start(source.writeStream.foreachBatch(each_batch))
 
 
-def start_snapshots_to_state(spark: SparkSession, data_dir: str, run: StreamRun) -> StreamingQuery:
+def start_snapshots_to_state(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
     """API snapshots to the current-state table, with a rejects side output."""
     dim = static_dimension(spark, data_dir)
     out = run.out_dir
@@ -114,7 +121,7 @@ def start_snapshots_to_state(spark: SparkSession, data_dir: str, run: StreamRun)
         try:
             _write_batch(
                 classified.where(F.col("reason").isNotNull()).select("snapshot_id", "element_index", "reg_number", "reason"),
-                f"{out}/rejects", batch_id,
+                run.side_output("rejects"), batch_id,
             )
             accepted = narrow_to_serving(classified.where(F.col("reason").isNull()))
             reduced = latest_per_key(
@@ -126,7 +133,47 @@ def start_snapshots_to_state(spark: SparkSession, data_dir: str, run: StreamRun)
         finally:
             classified.unpersist()
 
-    source = stream_table(spark, data_dir, "api_snapshots", run.max_files_per_trigger)
+    source = source if source is not None else stream_table(spark, data_dir, "api_snapshots", run.max_files_per_trigger)
+    return run.start(source.writeStream.foreachBatch(each_batch))
+
+
+def start_csv_to_state(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
+    """Flight CSV lines to the current-state table; the last valid line of an aircraft wins, by ``line_id``.
+
+    Side outputs: ``csv_rejects`` (lines with a bad cell) and ``rejects``
+    (null keys and invalid points). A ``source`` must number its lines.
+    """
+    dim = static_dimension(spark, data_dir)
+    out = run.out_dir
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = csv_typed_and_rejects(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bad = lines.where(F.col("reason").isNotNull()).select("line_id", "source_file", "line_no", "reason")
+            _write_batch(bad, run.side_output("csv_rejects"), batch_id)
+            typed = lines.where(F.col("reason").isNull()).drop("reason", "source_file", "line_no")
+            classified = with_serving_reason(enrich(typed, dim))
+            refused = classified.where(F.col("reason").isNotNull()).select("line_id", "reg_number", "reason")
+            _write_batch(refused, run.side_output("rejects"), batch_id)
+            accepted = narrow_to_serving(classified.where(F.col("reason").isNull()))
+            reduced = latest_per_key(accepted, "reg_number", P.CSV_ORDER, SERVING_COLUMNS, keep_order_as=state_table.ORDER_COLUMN)
+            state_table.write_state_batch(reduced, f"{out}/state", batch_id)
+            if batch_id % run.snapshot_every == run.snapshot_every - 1:
+                state_table.snapshot_state(spark, f"{out}/state", batch_id)
+        finally:
+            lines.unpersist()
+
+    source = source if source is not None else stream_table(spark, data_dir, "flight_csv", run.max_files_per_trigger)
+    return run.start(source.writeStream.foreachBatch(each_batch))
+
+
+def start_snapshots_to_messages(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
+    """Every record of each new API poll as a report message, in ``<out_dir>/messages``."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(as_messages(snapshot_records(batch), ["snapshot_id", "element_index"]), f"{run.out_dir}/messages", batch_id)
+
+    source = source if source is not None else stream_table(spark, data_dir, "api_snapshots", run.max_files_per_trigger)
     return run.start(source.writeStream.foreachBatch(each_batch))
 
 
@@ -146,8 +193,11 @@ def start_quarantine(spark: SparkSession, data_dir: str, run: StreamRun, source:
     return run.start(bad.writeStream.format("parquet").option("path", f"{run.out_dir}/quarantine").outputMode("append"))
 
 
-def start_csv_ingest(spark: SparkSession, data_dir: str, run: StreamRun) -> StreamingQuery:
-    """Flight CSV lines typed as they land: ``accepted`` and ``rejects`` under ``out_dir``."""
+def start_csv_ingest(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
+    """Flight CSV lines typed as they land: ``accepted`` and ``rejects`` under ``out_dir``.
+
+    ``source`` may be ``stream_flight_csv(...)``, which reads CSV files as they land.
+    """
     out = run.out_dir
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -161,7 +211,7 @@ def start_csv_ingest(spark: SparkSession, data_dir: str, run: StreamRun) -> Stre
         finally:
             lines.unpersist()
 
-    source = stream_table(spark, data_dir, "flight_csv", run.max_files_per_trigger)
+    source = source if source is not None else stream_table(spark, data_dir, "flight_csv", run.max_files_per_trigger)
     return run.start(source.writeStream.foreachBatch(each_batch))
 
 
@@ -227,7 +277,9 @@ def reset_stream(spark: SparkSession, run: StreamRun) -> StreamRun:
     """Empty the state table a stream keeps and return the run with a fresh checkpoint folder.
 
     The old checkpoint is left as it is; starting the returned run reads all
-    landed input again, as a reset requires.
+    landed input again, as a reset requires. Its side outputs go to folders of
+    their own (``StreamRun.side_output``), so nothing is listed twice.
     """
     state_table.reset_state(spark, f"{run.out_dir}/state")
-    return replace(run, checkpoint=f"{run.checkpoint.rstrip('/')}-reset-{uuid.uuid4().hex[:8]}")
+    generation = f"-reset-{uuid.uuid4().hex[:8]}"
+    return replace(run, checkpoint=f"{run.checkpoint.rstrip('/')}{generation}", generation=generation)
