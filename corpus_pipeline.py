@@ -15,7 +15,7 @@ from contrail.llm.work import read, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, which have no language."""
+    """Drop documents that are in none of the languages labelled in the corpus, such as random letters."""
     return langid.in_known_language(docs, langid.learn_languages(docs))
 
 
