@@ -28,9 +28,9 @@ BLOCK_TAGS = frozenset(
     "th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text is never shown as page text; ``title`` repeats the heading.
+#: Elements whose text is never shown as page text; ``title`` repeats the heading, and ``annotation`` a formula.
 HIDDEN_TAGS = frozenset(
-    "script style noscript template title textarea select option button svg math canvas iframe object audio video head".split()
+    "script style noscript template title textarea select option button svg canvas iframe object audio video head annotation annotation-xml".split()
 )
 RAW_TAGS = frozenset("script style title textarea noscript iframe".split())
 #: Evidence for content (positive) or boilerplate (negative) from enclosing elements.
@@ -47,10 +47,22 @@ CLUTTER = re.compile(
     r"share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|subscription|tags|toolbar|topbar|warning|widgets?)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that say what kind of part a name is for, not what it is about: ``site-footer``, ``related-posts``.
+PART = re.compile(
+    r"(?:area|articles?|bar|block|bottom|box|btn|buttons?|col|column|container|content|entry|form|global|icons?|inner|items?|js|"
+    r"left|links?|list|main|media|module|outer|page|panel|posts?|primary|right|secondary|section|site|stories|top|unit|"
+    r"wrap|wrapper|\d+)",
+    re.IGNORECASE,
+)
+#: First words of names that file an article under a topic.
+TOPIC = frozenset(("category", "tag", "topic"))
+#: Elements of an article whose id is often made from their heading.
+HEADED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 CONTENT = re.compile(
     r"(?:^|[\s_-])(?:article|articlebody|body|content|entry|main|post|story|text)(?=$|[\s_-])", re.IGNORECASE
 )
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=>/])|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+IDS = re.compile(r"\bid\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)", re.DOTALL
@@ -61,6 +73,22 @@ NEIGHBOUR = 0.6
 SIBLING = 0.4
 
 
+def clutter(names: str) -> float:
+    """Evidence against content in class, id and role names.
+
+    A name made of nothing but clutter and part words is boilerplate. One that has other words too may be a topic,
+    as in ``tag-search``, and weighs less than a paragraph.
+    """
+    found = 0.0
+    for name in names.split():
+        if CLUTTER.search(name):
+            words = [w for w in re.split(r"[_-]+", name) if w]
+            if words[0].lower() not in TOPIC and all(CLUTTER.fullmatch(w) or PART.fullmatch(w) for w in words):
+                return -12.0
+            found = -0.5
+    return found
+
+
 class Block:
     """One block of text with the evidence of its elements."""
 
@@ -123,9 +151,10 @@ def blocks(html: str) -> list[Block]:
         evidence += 0.0 if name == "header" and inside_article else TAG_EVIDENCE.get(name, 0.0)
         attributes = tag[3]
         if attributes and name not in ("html", "body"):
-            named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-            if CLUTTER.search(named):
-                evidence -= 12.0
+            own = IDS.sub("", attributes) if name in HEADED and any(e[0] == "article" for e in stack) else attributes
+            named = " ".join(a or b or c for a, b, c in NAMES.findall(own))
+            if against := clutter(named):
+                evidence += against
             elif CONTENT.search(named):
                 evidence += 2.0
             hidden = hidden or bool(HIDDEN.search(NAMES.sub("", attributes)))
