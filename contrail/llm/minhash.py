@@ -143,24 +143,40 @@ def _pairs(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*held, strict=True)], names=["a", "b"])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def set_number(own: np.ndarray) -> int:
+    """The first 60 bits of a shingle set's key, which number its class."""
+    return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=16).digest()[:8], "big") >> 4
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs of classes whose full shingle sets are similar enough.
+
+    A class is read from the text of its first document. If that id has several texts, the others are passed over.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, own = None, None
         for batch in batches:
             keep = []
-            for a, left, right in zip(batch.column("a").to_pylist(), batch.column("left_text"), shingle_sets(batch.column("right_text"), n), strict=True):
+            for a, b, left, right in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), batch.column("left_text"), shingle_sets(batch.column("right_text"), n), strict=True):
                 if own is None or a != known:
-                    known, own = a, next(shingle_sets(pa.array([left.as_py()], pa.string()), n))
+                    own = next(shingle_sets(pa.array([left.as_py()], pa.string()), n))
+                    known = a
+                    if set_number(own) != a:
+                        own = None
+                if own is None or set_number(right) != b:
+                    keep.append(False)
+                    continue
                 both = len(np.intersect1d(own, right, assume_unique=True))
                 keep.append(100 * both >= percent * (len(own) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     texts = docs.where("doc_id IS NOT NULL")
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right_text"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "left_text", "right_text").mapInArrow(task, "a long, b long")
+    left = texts.select(F.col("doc_id").alias("left_id"), F.col("text").alias("left_text"))
+    right = texts.select(F.col("doc_id").alias("right_id"), F.col("text").alias("right_text"))
+    ids = classes.select("class_id", "first_id")
+    named = pairs.join(ids.toDF("a", "left_id"), "a").join(ids.toDF("b", "right_id"), "b")
+    return named.join(right, "right_id").join(left, "left_id").select("a", "b", "left_text", "right_text").mapInArrow(task, "a long, b long")
 
 
 def near_duplicates(
@@ -187,9 +203,10 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = stored(_signatures(texts, shingle_words), "signatures")
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
+    number = F.conv(F.substring(F.hex("set_key"), 1, 15), 16, 10).cast("long")
+    classes = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("first_id")).withColumn("class_id", number), "classes")
     first = (
-        usable.join(classes, "set_key").where("doc_id = class_id").dropDuplicates(["class_id"])
+        usable.join(classes, "set_key").where("doc_id = first_id").dropDuplicates(["class_id"])
         .select("class_id", "band_keys", "packed", F.explode("bands").alias("band"))
     )
     # Most bands are met by one class only and are left here.
@@ -199,19 +216,19 @@ def near_duplicates(
     met = stored(
         split_blocks(shared, "band", "class_id", block).mapInArrow(_leaders(least), "a long, b long").distinct(), "leaders"
     )
-    links = stored(_confirmed(met, texts, shingle_words, percent), "links")
+    links = stored(_confirmed(met, classes, texts, shingle_words, percent), "links")
     joined = connected_components(links.toDF("src", "dst"))
 
     labelled = shared.join(joined, F.col("class_id") == F.col("node"), "left").withColumn("label", F.coalesce("label", "class_id")).drop("node")
     open_bands = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
     apart = stored(labelled.join(open_bands, "band"), "open-bands")
     strangers = split_blocks(apart, "band", "class_id", block).mapInArrow(_strangers(least), "a long, b long").distinct()
-    more = stored(_confirmed(stored(strangers.join(met, ["a", "b"], "left_anti"), "strangers"), texts, shingle_words, percent), "links")
+    more = stored(_confirmed(stored(strangers.join(met, ["a", "b"], "left_anti"), "strangers"), classes, texts, shingle_words, percent), "links")
     joined = connected_components(links.unionByName(more).toDF("src", "dst"))
 
-    settled = classes.join(joined, F.col("class_id") == F.col("node"), "left").select(
-        "set_key", F.coalesce("label", "class_id").alias("component_id")
-    )
+    labelled = classes.join(joined, F.col("class_id") == F.col("node"), "left").withColumn("label", F.coalesce("label", "class_id"))
+    smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    settled = labelled.join(smallest, "label").select("set_key", "component_id")
     own = F.coalesce("component_id", "doc_id")
     return signed.join(settled, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"),
