@@ -21,30 +21,27 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns ``doc_id``, ``keep_id`` (the group's largest id), ``group_size``
     (rows), ``kept`` and ``text_sha256``. A null text counts as empty, so null
-    and empty texts form one group. Rows that repeat both id and text are
-    reported once and counted in ``group_size``. Null ids lose against any
-    other id; a group with only null ids keeps one. An empty table gives no
-    rows; other columns are ignored.
+    and empty texts form one group. Every row of ``docs`` gives one row, and one
+    row of each group is kept. Null ids lose against any other id. An empty
+    table gives no rows; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     digest = F.sha2(lower_ascii(text).cast("binary"), 256)
     rows = stored(
-        docs.select(F.col(id_col).alias("doc_id"), digest.alias("digest"))
-        .groupBy("doc_id", "digest")
-        .agg(F.count("*").alias("copies")),
+        docs.select(F.col(id_col).alias("doc_id"), digest.alias("digest"), F.monotonically_increasing_id().alias("row")),
         "digests",
     )
     frequent = rows.freqItems(["digest"], support).select(F.explode("digest_freqItems").alias("digest"))
-    group = [F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size")]
+    group = [F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size")]
     winners = stored(rows.join(F.broadcast(frequent), "digest").groupBy("digest").agg(*group), "frequent-digests")
     common = rows.join(F.broadcast(winners), "digest")
     rest = rows.join(F.broadcast(winners), "digest", "left_anti")
     rare = rest.join(rest.groupBy("digest").agg(*group), "digest")
     return common.unionByName(rare).select(
         "doc_id",
-        "keep_id",
+        F.col("keep.doc_id").alias("keep_id"),
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("row") == F.col("keep.row")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 
