@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import cross_polytope, exact, langid, main_text, minhash, mixing, packing, passages, personal_data, repeats
+from contrail.llm import (
+    cross_polytope, exact, langid, main_text, minhash, mixing, packing, passages, personal_data, repeats, resampling,
+    url_filter, vector_codes,
+)
 from contrail.llm.work import read
 
 
@@ -72,3 +75,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document enter a mix with sources weighted 3, 1, 2 in turn."""
     decisions, _ = mixing.mix_sources(read(spark, data_dir, "documents"))
     return decisions
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents that are most like the benchmark texts, drawn at random by likeness."""
+    return resampling.resampling_scores(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+#: Which addresses are known to be wanted or not.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each web page, judged by its address alone."""
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with the error they make in all and by label."""
+    codes, books = vector_codes.compress_vectors(read(spark, data_dir, "embeddings"))
+    digest = F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256")
+    return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error", digest)
