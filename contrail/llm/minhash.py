@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.work import fixed_width, groups, keep_documents, split_blocks, stored
+from contrail.llm.work import fixed_width, groups, keep_documents, release, split_blocks, stored
 from contrail.llm.words import shingle_sets
 from contrail.operators.graph import connected_components
 
@@ -33,6 +33,8 @@ LANE_BITS = 4
 LANES = np.uint64(0x1111111111111111)
 #: A pair is confirmed on its full sets unless its estimate lies this many standard deviations below the threshold.
 MARGIN = 4.5
+#: Shingle sets that one block of a bucket holds.
+SET_BYTES = 8 << 20
 
 SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, band_keys binary, packed binary"
 
@@ -118,23 +120,40 @@ def _leaders(least: float):
     return task
 
 
-def _strangers(least: float):
-    """All pairs of a bucket that look similar and are in different components."""
+def _strangers(least: float, percent: int):
+    """Links that join two components of a bucket, so fewer links than members.
+
+    Pairs that look similar are compared on their full sets at once; those just below the threshold are never listed.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in groups(batches, ("band", "left_part", "right_part")):
             ids, labels, part = (rows[c].to_numpy() for c in ("class_id", "label", "part"))
             packed, bands, here = fixed_width(rows["packed"], "<u8"), fixed_width(rows["band_keys"], "<i8"), rows["band"][0].as_py()
+            whole = [np.frombuffer(s, "<u8") for s in rows["shingles"].to_pylist()]
+            sizes = np.array([len(s) for s in whole])
+            places = np.split(np.unique(np.concatenate(whole), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+            mine, labels, links = np.zeros(sizes.sum(), dtype=bool), labels.copy(), []
             for k in range(len(ids) - 1):
                 later = np.arange(k + 1, len(ids))
                 later = later[labels[later] != labels[k]]
                 if rows["left_part"][0] != rows["right_part"][0]:
                     later = later[part[later] != part[k]]
                 near = later[estimate(packed[k], packed[later]) >= least]
-                # A pair that shares several bands is named in the first of them.
+                # A pair that shares several bands is compared in the first of them.
                 near = near[bands[k][(bands[near] == bands[k]).argmax(axis=1)] == here]
-                if len(near):
-                    yield _pairs([(np.minimum(ids[k], ids[near]), np.maximum(ids[k], ids[near]))])
+                if not len(near):
+                    continue
+                mine[places[k]] = True
+                starts = np.concatenate([[0], np.cumsum(sizes[near])[:-1]])
+                both = np.add.reduceat(mine[np.concatenate([places[j] for j in near])], starts, dtype=np.int64)
+                mine[places[k]] = False
+                for j in near[100 * both >= percent * (sizes[k] + sizes[near] - both)]:
+                    if labels[j] != labels[k]:
+                        links.append((ids[k], ids[j]))
+                        labels[labels == labels[j]] = labels[k]
+            if links:
+                yield _pairs([np.array(links).T])
 
     return task
 
@@ -179,6 +198,19 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, pe
     return named.join(right, "right_id").join(left, "left_id").select("a", "b", "left_text", "right_text").mapInArrow(task, "a long, b long")
 
 
+def _sets(classes: DataFrame, docs: DataFrame, n: int) -> DataFrame:
+    """The shingle sets of classes, as sorted 64-bit hashes."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, own in enumerate(shingle_sets(batch.column("text"), n)):
+                if len(own) and set_number(own) == batch["class_id"][k].as_py():
+                    yield pa.RecordBatch.from_pydict({"class_id": [set_number(own)], "shingles": [own.tobytes()]})
+
+    texts = docs.join(classes.withColumnRenamed("first_id", "doc_id"), "doc_id").select("class_id", "text")
+    return texts.mapInArrow(task, "class_id long, shingles binary").dropDuplicates(["class_id"])
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -205,26 +237,36 @@ def near_duplicates(
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     number = F.conv(F.substring(F.hex("set_key"), 1, 15), 16, 10).cast("long")
     classes = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("first_id")).withColumn("class_id", number), "classes")
-    first = (
-        usable.join(classes, "set_key").where("doc_id = first_id").dropDuplicates(["class_id"])
-        .select("class_id", "band_keys", "packed", F.explode("bands").alias("band"))
-    )
+    first = usable.join(classes, "set_key").where("doc_id = first_id").dropDuplicates(["class_id"])
+    first = stored(first.select("class_id", "bands", "band_keys", "packed"), "class-signatures")
     # Most bands are met by one class only and are left here.
-    shared = stored(first.join(first.groupBy("band").count().where("count > 1").select("band"), "band"), "bands")
+    bands = first.select("class_id", F.explode("bands").alias("band"))
+    shared = bands.join(bands.groupBy("band").count().where("count > 1").select("band"), "band")
+    shared = stored(shared.join(first.drop("bands"), "class_id"), "bands")
+    release(first)
     least = float(least_estimate(percent / 100))
 
     met = stored(
         split_blocks(shared, "band", "class_id", block).mapInArrow(_leaders(least), "a long, b long").distinct(), "leaders"
     )
     links = stored(_confirmed(met, classes, texts, shingle_words, percent), "links")
+    release(met)
     joined = connected_components(links.toDF("src", "dst"))
 
     labelled = shared.join(joined, F.col("class_id") == F.col("node"), "left").withColumn("label", F.coalesce("label", "class_id")).drop("node")
     open_bands = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
-    apart = stored(labelled.join(open_bands, "band"), "open-bands")
-    strangers = split_blocks(apart, "band", "class_id", block).mapInArrow(_strangers(least), "a long, b long").distinct()
-    more = stored(_confirmed(stored(strangers.join(met, ["a", "b"], "left_anti"), "strangers"), classes, texts, shingle_words, percent), "links")
+    apart = labelled.join(open_bands, "band")
+    sets = stored(_sets(classes.join(apart, "class_id", "left_semi").select("class_id", "first_id"), texts, shingle_words), "shingle-sets")
+    apart = stored(apart.join(sets, "class_id"), "open-bands")
+    release(shared, sets)
+    # A block's sets are held in memory together, so long texts make smaller blocks.
+    size = F.greatest(F.octet_length("shingles"), F.lit(SET_BYTES // block))
+    more = stored(
+        split_blocks(apart, "band", "class_id", SET_BYTES, size).mapInArrow(_strangers(least, percent), "a long, b long"), "links"
+    )
+    release(apart)
     joined = connected_components(links.unionByName(more).toDF("src", "dst"))
+    release(links, more)
 
     labelled = classes.join(joined, F.col("class_id") == F.col("node"), "left").withColumn("label", F.coalesce("label", "class_id"))
     smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))

@@ -34,6 +34,7 @@ SPACED_OUT = f"{WHITE} | {WHITE}"
 #: How byte-level vocabularies of this family split text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
+RUN_BYTES = 2_000_000
 
 Piece = tuple  # (document's ids in the row, start, length)
 
@@ -109,7 +110,8 @@ class Encoder:
     """Token ids of whole texts as little-endian 32-bit bytes, each distinct word of a batch encoded once.
 
     The ids are those of the ``tokenizers`` file. Its merges are run by tiktoken, which is several times faster; texts
-    that hold one of the vocabulary's special tokens are left to ``tokenizers``.
+    that hold one of the vocabulary's special tokens are left to ``tokenizers``. Texts are encoded in runs of about
+    ``RUN_BYTES``, which bounds a task's memory.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -134,6 +136,12 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         texts = pc.fill_null(texts, "")
+        runs = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // RUN_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            yield from self.run(texts.slice(start, end - start))
+
+    def run(self, texts: pa.Array) -> Iterator[bytes]:
         whole = pc.match_substring_regex(texts, SPACED_OUT)
         for s in self.special:
             whole = pc.or_(whole, pc.match_substring(texts, s))

@@ -75,7 +75,7 @@ def spans(text: str, cues) -> list[tuple[str, int, int]]:
                 continue  # inside a run of digits that was already tried
             run_end = max(run_end, DIGITS.match(text, at).end())
             if at >= free["ip"] and (m := ADDRESS.match(text, at)):
-                take("ip", at, m.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+                take("ip", at, m.end(), all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split("."))))
             if at >= free["card"] and (m := CARD.match(text, at)):
                 digits = re.sub("[ -]", "", m[0])
                 take("card", at, m.end(), 13 <= len(digits) <= 19 and luhn(digits))

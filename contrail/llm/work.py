@@ -56,17 +56,17 @@ def keep_documents(docs: DataFrame, kept_ids: DataFrame, id_col: str = "doc_id")
     return rows.join(ids, F.col("doc")[id_col].eqNullSafe(F.col("kept_id")), "left_semi").select("doc.*")
 
 
-def split_blocks(members: DataFrame, key: str, spread: str, block: int) -> DataFrame:
+def split_blocks(members: DataFrame, key: str, spread: str, block: int, size: Column | None = None) -> DataFrame:
     """Deal the members of each bucket to tasks so that every pair meets and no task holds a large bucket.
 
-    A bucket of up to ``block`` members stays whole. A larger one is cut into
+    A bucket of up to ``block`` members, or of members with that ``size`` in all, stays whole. A larger one is cut into
     g parts by a hash of ``spread``, and each member goes to the g block pairs
     that contain its part, so every pair of members still meets somewhere.
     Adds ``part`` (the member's own part) and ``left_part``/``right_part``
     (the block pair), and leaves the rows of a block pair next to each other.
     ``members`` should be cheap to read twice.
     """
-    large = members.groupBy(key).agg(F.ceil(F.count("*") / block).cast("int").alias("parts")).where("parts > 1")
+    large = members.groupBy(key).agg(F.ceil((F.count("*") if size is None else F.sum(size)) / block).cast("int").alias("parts")).where("parts > 1")
     own = F.pmod(F.xxhash64(F.col(spread), F.lit(7)), F.col("parts")).cast("int")
     return (
         members.join(stored(large, "large-buckets"), key, "left")
