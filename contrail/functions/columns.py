@@ -110,6 +110,11 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.floor(F.unix_micros(_col(ts)) / F.lit(1_000_000)).cast("bigint")
 
 
+def utc_day(ts: Column | str) -> Column:
+    """Days since the epoch of a timestamp in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+
+
 def same_values(left: list[Column], right: list[Column]) -> Column:
     """True when every pair is equal, null equal to null and NaN equal to NaN."""
     return F.struct(*[c.alias(f"c{i}") for i, c in enumerate(left)]).eqNullSafe(

@@ -34,13 +34,13 @@ def km_for_chord(chord: float) -> float:
     return 2.0 * EARTH_RADIUS_KM * math.asin(min(chord / 2.0, 1.0))
 
 
-def _unit(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     p, l = F.radians(lat), F.radians(lon)
     return F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)
 
 
 def _cell(lat: Column, lon: Column, size: float) -> Column:
-    x, y, z = _unit(lat, lon)
+    x, y, z = unit_vector(lat, lon)
     return F.struct(
         F.floor(x / size).alias("cx"), F.floor(y / size).alias("cy"), F.floor(z / size).alias("cz")
     )

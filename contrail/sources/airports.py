@@ -9,7 +9,9 @@ code and a fixed, small size, which is what lets it be broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import decimal_text
@@ -44,12 +46,32 @@ def airport_rejects(airports: DataFrame) -> DataFrame:
     return t.select("row_no", "iata", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _usable(airports: DataFrame) -> DataFrame:
+    return _typed(airports).where(F.col("iata").isNotNull() & F.col("_lat").isNotNull() & F.col("_lon").isNotNull())
+
+
+def airport_versions(airports: DataFrame, first_correction: _dt.datetime) -> DataFrame:
+    """Every usable row of each exact IATA code, with the time it was valid.
+
+    The list is published once a day and corrects a code by a further row. So the
+    first row of a code counts from the beginning of time (a null ``valid_from``),
+    the second from ``first_correction`` plus one day, and each further one a day
+    later. ``valid_to`` is the start of the next row, null for the last.
+    """
+    in_order = Window.partitionBy("iata").orderBy("row_no")
+    start = F.timestamp_seconds(F.lit(int(first_correction.timestamp())))
+    numbered = _usable(airports).withColumn("version_no", F.row_number().over(in_order))
+    since = start + F.make_dt_interval(F.col("version_no") - 1)
+    dated = numbered.withColumn("valid_from", F.when(F.col("version_no") > 1, since))
+    return dated.select(
+        "iata", "country_code", "Name", F.col("_lat").alias("lat"), F.col("_lon").alias("lon"), "row_no", "version_no",
+        "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"),
+    )
+
+
 def airport_dimension(airports: DataFrame) -> DataFrame:
     """One usable row per exact IATA code, the last in the file."""
-    usable = _typed(airports).where(
-        F.col("iata").isNotNull() & F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
-    )
-    latest = usable.groupBy("iata").agg(
+    latest = _usable(airports).groupBy("iata").agg(
         F.max_by(
             F.struct(
                 "country_code", "Name", F.col("_lat").alias("lat"), F.col("_lon").alias("lon"), "row_no"

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from contrail.functions.columns import utc_day
 from contrail.operators.enrich import enrich
 from contrail.operators.latest import latest_per_key
 from contrail.operators.lineage import cut_lineage
@@ -40,6 +42,8 @@ class StreamRun:
     max_files_per_trigger: int | None = None
     # A state-table stream folds its batches into a snapshot every this many batches.
     snapshot_every: int = 20
+    # Whether a message stream records each batch's figures (``read_freshness``).
+    record_freshness: bool = False
     # Set by a reset, so that the side outputs of the new run start empty.
     generation: str = ""
 
@@ -100,6 +104,8 @@ def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun,
                     accepted, "reg_number", P.MESSAGE_ORDER, SERVING_COLUMNS, keep_order_as=state_table.ORDER_COLUMN
                 )
                 state_table.write_state_batch(reduced, f"{out}/state", batch_id)
+                if run.record_freshness:
+                    _write_batch(_freshness(spark, f"{out}/state", batch, accepted, batch_id), run.side_output("freshness"), batch_id)
                 if batch_id % run.snapshot_every == run.snapshot_every - 1:
                     state_table.snapshot_state(spark, f"{out}/state", batch_id)
             finally:
@@ -111,6 +117,25 @@ def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun,
     return run.start(source.writeStream.foreachBatch(each_batch))
 
 
+def _freshness(spark: SparkSession, state_path: str, batch: DataFrame, accepted: DataFrame, batch_id: int) -> DataFrame:
+    """One row of figures for a micro-batch whose state rows are written.
+
+    They follow from the batch and the batches before it alone, so a batch that runs again records the same.
+    """
+    figures = [
+        batch.agg(F.max("msg_ts").alias("batch_time")),
+        accepted.agg(F.count("*").alias("rows_applied"), F.max("updated").alias("newest_updated")),
+        state_table.changed_keys(spark, state_path, batch_id).agg(F.count("*").alias("keys_changed")),
+    ]
+    joined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
+    row = joined.agg(*[F.max(c).alias(c) for c in joined.columns]).where("batch_time IS NOT NULL")
+    lag = F.unix_micros("batch_time").cast("decimal(20,0)") / 1_000_000 - F.col("newest_updated")
+    return row.select(
+        F.date_from_unix_date(utc_day("batch_time")).alias("batch_date"), "rows_applied", "keys_changed", "newest_updated",
+        "batch_time", F.floor(lag).try_cast("bigint").alias("lag_seconds"),
+    )
+
+
 def start_snapshots_to_state(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
     """API snapshots to the current-state table, with a rejects side output."""
     dim = static_dimension(spark, data_dir)
@@ -258,6 +283,11 @@ def read_stream_state(spark: SparkSession, out_dir: str) -> DataFrame:
     return state_table.read_versioned_state(spark, f"{out_dir}/state")
 
 
+def read_freshness(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """What each micro-batch of a message stream applied and changed, and how far its newest report lagged behind."""
+    return spark.read.parquet(run.side_output("freshness")).drop("batch")
+
+
 def read_type_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     counts = spark.read.parquet(f"{out_dir}/counts")
     return counts.groupBy("type").agg(F.max("reports").cast("bigint").alias("reports"))
