@@ -82,3 +82,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, through the cluster's file system."""
     fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds, through the cluster's file system. A missing folder holds nothing."""
+    fs, hpath = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def remove_made_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself in this run."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)

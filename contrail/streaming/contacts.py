@@ -43,7 +43,7 @@ def start_contact_sessions(spark: SparkSession, data_dir: str, run: StreamRun, s
         return f"{run.out_dir}/{name}/batch={batch_id}"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("msg_ts").alias("newest"))
+        newest = batch.agg(F.max(F.unix_micros("msg_ts")).alias("newest"))
         open_before = spark.createDataFrame([], SESSION)
         if batch_id:
             open_before = spark.read.schema(SESSION).parquet(folder("open", batch_id - 1))
@@ -58,7 +58,7 @@ def start_contact_sessions(spark: SparkSession, data_dir: str, run: StreamRun, s
             spans = activity_spans(taken.where("NOT late"), "reg_number", "updated", SILENCE)
             merged = sessions(spans.unionByName(open_before), "reg_number", SILENCE).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                over = F.unix_micros(F.lit(clock)).cast("decimal(20,0)") > (F.col("last").cast("decimal(20,0)") + 2 * SILENCE) * 1_000_000
+                over = F.lit(clock) > (F.col("last").cast("decimal(20,0)") + 2 * SILENCE) * 1_000_000
                 merged.where(over).write.mode("overwrite").parquet(folder("closed", batch_id))
                 merged.where(~over).write.mode("overwrite").parquet(folder("open", batch_id))
             finally:

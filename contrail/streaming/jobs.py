@@ -8,7 +8,7 @@ them on a live topic instead. The airport list is always read from ``data_dir``.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -26,7 +26,7 @@ from contrail.plans.publish import as_messages
 from contrail.schemas import MESSAGE_ID_COLUMNS, SERVING_COLUMNS
 from contrail.sources import state_table
 from contrail.sources.airports import airport_dimension
-from contrail.sources.flight_csv import csv_typed_and_rejects
+from contrail.sources.flight_csv import csv_typed_and_rejects, lines_by_header
 from contrail.sources.messages import report_fields, with_decode
 from contrail.sources.snapshots import snapshot_records
 from contrail.sources.tables import path_exists, read_table, spread_rows, stream_table
@@ -46,6 +46,8 @@ class StreamRun:
     record_freshness: bool = False
     # Set by a reset, so that the side outputs of the new run start empty.
     generation: str = ""
+    # Folders of the state table that this run wrote; upkeep removes no others.
+    made: list[str] = field(default_factory=list)
 
     def side_output(self, name: str) -> str:
         """Folder of a side output, such as ``quarantine``."""
@@ -77,6 +79,24 @@ def read_batches(spark: SparkSession, root: str, schema_of: DataFrame) -> DataFr
     return spark.read.parquet(root).drop("batch")
 
 
+def _keep_state(spark: SparkSession, run: StreamRun, reduced: DataFrame, batch_id: int) -> None:
+    """Write a micro-batch's latest rows to the state table, and every few batches fold them into a snapshot."""
+    path = f"{run.out_dir}/state"
+    written = [state_table.write_state_batch(reduced, path, batch_id)]
+    if batch_id % run.snapshot_every == run.snapshot_every - 1:
+        written.append(state_table.snapshot_state(spark, path, batch_id))
+    run.made.extend(folder for folder in written if folder not in run.made)
+
+
+def state_upkeep(spark: SparkSession, run: StreamRun, reading_seconds: float = 600) -> None:
+    """Fold a stopped stream's state table into one snapshot and remove what that replaces (``state_table.fold_state``).
+
+    The table reads the same before and after, and the stream goes on from its
+    checkpoint. Folders that an earlier process wrote are no longer read, but stay.
+    """
+    state_table.fold_state(spark, f"{run.out_dir}/state", run.made, reading_seconds)
+
+
 def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
     """Messages to the current-state table, with quarantine and rejects side outputs.
 
@@ -103,11 +123,9 @@ def start_messages_to_state(spark: SparkSession, data_dir: str, run: StreamRun,
                 reduced = latest_per_key(
                     accepted, "reg_number", P.MESSAGE_ORDER, SERVING_COLUMNS, keep_order_as=state_table.ORDER_COLUMN
                 )
-                state_table.write_state_batch(reduced, f"{out}/state", batch_id)
-                if run.record_freshness:
+                _keep_state(spark, run, reduced, batch_id)
+                if run.record_freshness and not path_exists(spark, f"{_batch_path(run.side_output('freshness'), batch_id)}/_SUCCESS"):
                     _write_batch(_freshness(spark, f"{out}/state", batch, accepted, batch_id), run.side_output("freshness"), batch_id)
-                if batch_id % run.snapshot_every == run.snapshot_every - 1:
-                    state_table.snapshot_state(spark, f"{out}/state", batch_id)
             finally:
                 classified.unpersist()
         finally:
@@ -152,9 +170,7 @@ def start_snapshots_to_state(spark: SparkSession, data_dir: str, run: StreamRun,
             reduced = latest_per_key(
                 accepted, "reg_number", P.SNAPSHOT_ORDER, SERVING_COLUMNS, keep_order_as=state_table.ORDER_COLUMN
             )
-            state_table.write_state_batch(reduced, f"{out}/state", batch_id)
-            if batch_id % run.snapshot_every == run.snapshot_every - 1:
-                state_table.snapshot_state(spark, f"{out}/state", batch_id)
+            _keep_state(spark, run, reduced, batch_id)
         finally:
             classified.unpersist()
 
@@ -162,17 +178,23 @@ def start_snapshots_to_state(spark: SparkSession, data_dir: str, run: StreamRun,
     return run.start(source.writeStream.foreachBatch(each_batch))
 
 
+def _csv_lines(batch: DataFrame, batch_id: int) -> DataFrame:
+    """A micro-batch of landed CSV lines; raw lines are read by their files' headers first."""
+    return lines_by_header(batch, batch_id) if "value" in batch.columns else batch
+
+
 def start_csv_to_state(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
     """Flight CSV lines to the current-state table; the last valid line of an aircraft wins, by ``line_id``.
 
     Side outputs: ``csv_rejects`` (lines with a bad cell) and ``rejects``
-    (null keys and invalid points). A ``source`` must number its lines.
+    (null keys and invalid points). ``source`` may be ``stream_csv_text(...)``,
+    which reads CSV files as they land.
     """
     dim = static_dimension(spark, data_dir)
     out = run.out_dir
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = csv_typed_and_rejects(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = csv_typed_and_rejects(_csv_lines(batch, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             bad = lines.where(F.col("reason").isNotNull()).select("line_id", "source_file", "line_no", "reason")
             _write_batch(bad, run.side_output("csv_rejects"), batch_id)
@@ -182,9 +204,7 @@ def start_csv_to_state(spark: SparkSession, data_dir: str, run: StreamRun, sourc
             _write_batch(refused, run.side_output("rejects"), batch_id)
             accepted = narrow_to_serving(classified.where(F.col("reason").isNull()))
             reduced = latest_per_key(accepted, "reg_number", P.CSV_ORDER, SERVING_COLUMNS, keep_order_as=state_table.ORDER_COLUMN)
-            state_table.write_state_batch(reduced, f"{out}/state", batch_id)
-            if batch_id % run.snapshot_every == run.snapshot_every - 1:
-                state_table.snapshot_state(spark, f"{out}/state", batch_id)
+            _keep_state(spark, run, reduced, batch_id)
         finally:
             lines.unpersist()
 
@@ -221,12 +241,12 @@ def start_quarantine(spark: SparkSession, data_dir: str, run: StreamRun, source:
 def start_csv_ingest(spark: SparkSession, data_dir: str, run: StreamRun, source: DataFrame | None = None) -> StreamingQuery:
     """Flight CSV lines typed as they land: ``accepted`` and ``rejects`` under ``out_dir``.
 
-    ``source`` may be ``stream_flight_csv(...)``, which reads CSV files as they land.
+    ``source`` may be ``stream_csv_text(...)``, which reads CSV files as they land.
     """
     out = run.out_dir
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = csv_typed_and_rejects(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = csv_typed_and_rejects(_csv_lines(batch, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_batch(
                 lines.where(F.col("reason").isNotNull()).select("line_id", "source_file", "line_no", "reason"),
@@ -312,4 +332,4 @@ def reset_stream(spark: SparkSession, run: StreamRun) -> StreamRun:
     """
     state_table.reset_state(spark, f"{run.out_dir}/state")
     generation = f"-reset-{uuid.uuid4().hex[:8]}"
-    return replace(run, checkpoint=f"{run.checkpoint.rstrip('/')}{generation}", generation=generation)
+    return replace(run, checkpoint=f"{run.checkpoint.rstrip('/')}{generation}", generation=generation, made=[])

@@ -109,3 +109,54 @@ def test_flight_csv_stream(spark, scratch):
     q.awaitTermination()
     rows = spark.read.parquet(out).collect()
     assert [(r.hex, r.speed) for r in rows] == [("AB12CD", 5)]
+
+
+def _as_files(data_dir: str, folder: str, files: int) -> None:
+    """The landed flight lines as CSV files whose headers have their own order and other columns; sizes differ much."""
+    import csv
+
+    import pyarrow.parquet as pq
+
+    from contrail.schemas import CSV_CELLS
+
+    rows = pq.read_table(f"{data_dir}/flight_csv.parquet").sort_by("line_id").to_pylist()
+    os.makedirs(folder)
+    cuts = [0, *[len(rows) * (k + 1) ** 2 // (files + 1) ** 2 for k in range(files - 1)], len(rows)]
+    for k in range(files):
+        shift = 7 * k % len(CSV_CELLS)
+        header = [*CSV_CELLS[shift:], *["other, column"] * (k % 3), *CSV_CELLS[:shift]]
+        with open(f"{folder}/{k:03}.csv", "w", encoding="utf-8", newline="") as f:
+            out = csv.writer(f)
+            out.writerow(header)
+            out.writerows([[r.get(c, "x") for c in header] for r in rows[cuts[k] : cuts[k + 1]]])
+        os.utime(f"{folder}/{k:03}.csv", (1_700_000_000 + 10 * k,) * 2)
+
+
+@pytest.mark.parametrize("per_trigger", [1, 4])
+def test_files_with_mixed_headers_give_the_state_of_the_landed_lines(spark, small_dir, scratch, per_trigger):
+    from helpers import assert_same
+
+    from contrail.plans import pipeline as P
+    from contrail.plans import state
+    from contrail.operators.enrich import enrich
+    from contrail.operators.serving import serving_conform
+    from contrail.schemas import CSV_CELLS, SERVING_COLUMNS
+    from contrail.sources.flight_csv import stream_csv_text
+    from contrail.streaming import jobs as J
+
+    folder = f"{scratch}/files"
+    _as_files(small_dir, folder, 4)
+    expected = state.csv_to_state(spark, small_dir).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")  # cuts each file into parts
+    try:
+        lines = read_flight_csv(spark, folder).orderBy("line_id").select(*CSV_CELLS).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    landed = spark.read.parquet(f"{small_dir}/flight_csv.parquet").orderBy("line_id").select(*CSV_CELLS).collect()
+    assert [[c or None for c in r] for r in lines] == [[c or None for c in r] for r in landed]
+    rows = serving_conform(enrich(csv_typed_rows(read_flight_csv(spark, folder)), P.dimension(spark, small_dir)))
+    assert_same(P.current_state(rows, P.CSV_ORDER).collect(), expected, SERVING_COLUMNS)
+
+    run = J.StreamRun(checkpoint=f"{scratch}/checkpoint", out_dir=f"{scratch}/out")
+    J.start_csv_to_state(spark, small_dir, run, stream_csv_text(spark, folder, per_trigger)).awaitTermination()
+    assert_same(J.read_stream_state(spark, run.out_dir).collect(), expected, SERVING_COLUMNS)
