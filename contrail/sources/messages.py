@@ -93,16 +93,43 @@ def wrong_kind_fields(text: Column, schema: T.StructType = REPORT_SCHEMA) -> Col
     )
 
 
+def has_odd_field(text: Column, schema: T.StructType = REPORT_SCHEMA) -> Column:
+    """Whether a known field may need a closer look: by ``wrong_kind_fields``, or for a number that the parser rewrites."""
+    texts, decimals = "|".join(_text_fields(schema)), "|".join(_decimal_fields(schema)) or "(?!)"
+    return text.rlike(rf'"(?:(?:{texts})"\s*:\s*(?:[\[{{tf]|-?[0-9]+[.eE]|-0)|(?:{decimals})"\s*:\s*")')
+
+
+def with_literal_numbers(text: Column, schema: T.StructType = REPORT_SCHEMA) -> Column:
+    """The JSON text with quotes around numbers in text fields that the parser would rewrite, such as ``1.50`` or ``1E5``."""
+    number = r"-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0"
+    pattern = r'("(?:' + "|".join(_text_fields(schema)) + r')"\s*:\s*)(' + number + r")(?=\s*[,}])"
+    return F.regexp_replace(text, pattern, '$1"$2"')
+
+
+def _refused(text: Column, corrupt: Column) -> Column:
+    """Whether a record that the parser marks is no JSON at all, as with single quotes or a raw tab in a string.
+
+    The strict check also refuses an object that repeats a key, which is valid.
+    """
+    keys = F.json_object_keys(text)
+    repeats = F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
+    return corrupt.isNotNull() & F.try_parse_json(_finite(text)).isNull() & ~repeats
+
+
 def with_typed_fields(df: DataFrame, text: Column, schema: T.StructType = REPORT_SCHEMA) -> DataFrame:
     """Add the struct ``_r`` of typed fields, and whether the text is no object (``_not_object``) or has a bad field (``_bad_field``).
 
     Text that is not an object yields a struct of nulls, even where the
     parser kept fields it read before the text broke off.
     """
-    staged = df.withColumn("_text", text).withColumn("_p", parse_report(F.col("_text"), schema))
+    staged = df.withColumn("_text", text).withColumn("_odd", has_odd_field(F.col("_text"), schema))
+    literal = F.when(F.col("_odd"), with_literal_numbers(F.col("_text"), schema)).otherwise(F.col("_text"))
+    staged = staged.withColumn("_p", parse_report(literal, schema))
     p, wrong, good = F.col("_p"), F.col("_wrong"), ~F.col("_not_object")
-    staged = staged.withColumn("_not_object", p.isNull() | ~is_json_object(F.col("_text")))
-    staged = staged.withColumn("_wrong", wrong_kind_fields(F.col("_text"), schema))
+    refused = _refused(F.col("_text"), p.getField(CORRUPT))
+    staged = staged.withColumn("_not_object", p.isNull() | ~is_json_object(F.col("_text")) | refused)
+    wrong_kinds = F.when(F.col("_odd"), wrong_kind_fields(F.col("_text"), schema)).otherwise(F.array().cast("array<string>"))
+    staged = staged.withColumn("_wrong", wrong_kinds)
     checked = {*_text_fields(schema), *_decimal_fields(schema)}
 
     def kept(field: T.StructField) -> Column:
@@ -113,7 +140,7 @@ def with_typed_fields(df: DataFrame, text: Column, schema: T.StructType = REPORT
         return F.when(good & ~F.array_contains(wrong, field.name) if field.name in checked else good, value).alias(field.name)
 
     typed = staged.withColumn("_r", F.struct(*[kept(f) for f in schema.fields]))
-    return typed.withColumn("_bad_field", p.getField(CORRUPT).isNotNull() | (F.size(wrong) > 0)).drop("_text", "_p", "_wrong")
+    return typed.withColumn("_bad_field", p.getField(CORRUPT).isNotNull() | (F.size(wrong) > 0)).drop("_text", "_odd", "_p", "_wrong")
 
 
 def with_decode(messages: DataFrame) -> DataFrame:

@@ -43,6 +43,11 @@ CASES = [
     (b'{"flag": false, "alt": NaN}', "bad_field"),
     (b'{"hex": "ABCDEF"} trailing', "not_object"),
     (b'{"hex": "ABCDEF"}\n', None),
+    (b'{"hex": 1.50, "reg_number": 0.10, "flag": 1E5, "status": -0, "dep_iata":-2.5e+07 ,"alt": 1.50, "speed": 3}', None),
+    (b'{"note": "the \\"hex\\": 1.50, of it", "hex": 12345678901234567890123}', None),
+    (b'{"hex": "ABCDEF", "flag": \'US\'}', "not_object"),
+    (b'{"hex": "AB\tDEF", "alt": 5}', "not_object"),
+    (b'{"hex": "ABCDEF", "hex": "ABCDEF", "speed": "fast"}', "bad_field"),
 ]
 
 
