@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import EARTH_RADIUS_KM, haversine_km
-from contrail.operators.joins import broadcast_if_small
+from contrail.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from contrail.operators.lineage import cut_lineage
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
@@ -58,7 +58,9 @@ def _neighbour_cells(lat: Column, lon: Column, size: float) -> Column:
     )
 
 
-def pairs_within(left: DataFrame, right: DataFrame, km: float, right_bound: DataFrame | None = None) -> DataFrame:
+def pairs_within(
+    left: DataFrame, right: DataFrame, km: float, right_bound: DataFrame | None = None, left_bound: DataFrame | None = None
+) -> DataFrame:
     """All (left, right) pairs at most ``km`` apart, with ``distance_km``.
 
     Both sides carry ``lat`` and ``lon`` columns plus their own columns, which
@@ -66,13 +68,18 @@ def pairs_within(left: DataFrame, right: DataFrame, km: float, right_bound: Data
     and ``r_lat`` / ``r_lon``. The right side is the indexed one: it is
     bucketed once, the left side probes its 27 neighbouring buckets.
     ``right_bound`` (a table with at least as many rows as ``right``) backs
-    the broadcast size check.
+    the broadcast size check. Where the left side is the small one, give
+    ``left_bound`` instead: then the probes are broadcast and the right side stays in place.
     """
     size = chord_for_km(km) * (1 + 1e-9) + 1e-12
     l = left.withColumnRenamed("lat", "l_lat").withColumnRenamed("lon", "l_lon")
     r = right.withColumnRenamed("lat", "r_lat").withColumnRenamed("lon", "r_lon")
     probes = l.withColumn("_cell", F.explode(_neighbour_cells(F.col("l_lat"), F.col("l_lon"), size)))
-    indexed = broadcast_if_small(r.withColumn("_cell", _cell(F.col("r_lat"), F.col("r_lon"), size)), bound=right_bound)
+    indexed = r.withColumn("_cell", _cell(F.col("r_lat"), F.col("r_lon"), size))
+    if left_bound is None:
+        indexed = broadcast_if_small(indexed, bound=right_bound)
+    else:
+        probes = broadcast_if_small(probes, MAX_BROADCAST_ROWS // len(_OFFSETS), left_bound)
     joined = probes.join(indexed, "_cell").drop("_cell")
     dist = haversine_km(F.col("l_lat"), F.col("l_lon"), F.col("r_lat"), F.col("r_lon"))
     return joined.withColumn("distance_km", dist).where(F.col("distance_km") <= km)

@@ -14,7 +14,9 @@ from pyspark.ml.feature import Imputer, IndexToString, StringIndexer, VectorAsse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.operators.lineage import cut_lineage
 from contrail.plans import pipeline as P
+from contrail.schemas import MESSAGE_ID_COLUMNS
 
 FEATURES = ["alt", "speed", "v_speed"]
 _FILLED = [f"_{c}" for c in FEATURES]
@@ -48,7 +50,8 @@ def predict_status(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports with a null status, labelled with the predicted status."""
-    rows = P.conformed(spark, data_dir)
+    # Each fitting step reads the rows again.
+    rows = cut_lineage(P.conformed(spark, data_dir).select(*MESSAGE_ID_COLUMNS, "reg_number", "status", *FEATURES))
     model = fit_status_model(rows.where(F.col("status").isNotNull()))
     unknown = rows.where(F.col("status").isNull())
     return predict_status(model, unknown).select("partition_id", "msg_offset", "msg_ts", "reg_number", "alt", "speed", "v_speed", "predicted_status")

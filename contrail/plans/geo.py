@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from contrail.functions.columns import haversine_km
 from contrail.operators.geo import nearest, pairs_within
 from contrail.operators.joins import broadcast_if_small
+from contrail.operators.lineage import cut_lineage
 from contrail.operators.sequences import runs, with_time_buckets
 from contrail.plans import pipeline as P
 from contrail.sources.tables import read_table
@@ -105,9 +106,10 @@ def airport_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     points = reports.select(
         *ids, "reg_number", "updated", F.col("position.lat").alias("lat"), F.col("position.lon").alias("lon")
     ).distinct()
+    points = cut_lineage(points)
     near = pairs_within(
-        points.select(*ids, "lat", "lon"), _airport_points(spark, data_dir), NEAR_AIRPORT_KM,
-        right_bound=P.dimension_bound(spark, data_dir),
+        _airport_points(spark, data_dir), points.select(*ids, "lat", "lon"), NEAR_AIRPORT_KM,
+        left_bound=P.dimension_bound(spark, data_dir),
     )
     closest = near.groupBy(*ids).agg(F.min(F.struct("distance_km", "iata")).getField("iata").alias("near_iata"))
     tagged = points.join(closest, ids, "left")

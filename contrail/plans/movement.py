@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import haversine_km, same_values
+from contrail.operators.lineage import cut_lineage
 from contrail.operators.sequences import consecutive_pairs, runs, with_time_buckets
 from contrail.plans import pipeline as P
 from contrail.plans.state import messages_to_state
@@ -28,9 +29,13 @@ def _reported(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.conformed(spark, data_dir).where(F.col("updated").isNotNull())
 
 
-def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted reports that carry a report time, with their per-aircraft time bucket."""
-    return with_time_buckets(_reported(spark, data_dir), "reg_number", "updated")
+def _timed(spark: SparkSession, data_dir: str, values: list[str]) -> DataFrame:
+    """Accepted reports that carry a report time, with ``values`` and their per-aircraft time bucket.
+
+    The few columns are stored, because cutting busy aircraft reads them twice and decoding costs most.
+    """
+    rows = cut_lineage(_reported(spark, data_dir).select("reg_number", *REPORT_TIME_ORDER, *values))
+    return with_time_buckets(rows, "reg_number", "updated")
 
 
 def _distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,7 @@ def _distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (updated, lat, lon) per aircraft, with their per-aircraft time bucket."""
-    return with_time_buckets(_distinct_points(spark, data_dir), "reg_number", "updated")
+    return with_time_buckets(cut_lineage(_distinct_points(spark, data_dir)), "reg_number", "updated")
 
 
 def aircraft_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +67,13 @@ def aircraft_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs: maximal runs of reports with the same flight number and route."""
+    leg = ["flight_iata", "dep_iata", "arr_iata"]
     legs = runs(
-        _timed(spark, data_dir),
+        _timed(spark, data_dir, leg),
         key="reg_number",
         bucket="_bucket",
         order=REPORT_TIME_ORDER,
-        run_values=["flight_iata", "dep_iata", "arr_iata"],
+        run_values=leg,
         min_max=["updated"],
     )
     return legs.select(
@@ -100,7 +106,7 @@ def hourly_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of status changes between consecutive reports of an aircraft."""
-    pairs = consecutive_pairs(_timed(spark, data_dir), "reg_number", "_bucket", REPORT_TIME_ORDER, ["status"])
+    pairs = consecutive_pairs(_timed(spark, data_dir, ["status"]), "reg_number", "_bucket", REPORT_TIME_ORDER, ["status"])
     changed = pairs.select(F.col("prev.status").alias("from_status"), F.col("cur.status").alias("to_status")).where(
         F.col("from_status").isNotNull() & F.col("to_status").isNotNull() & (F.col("from_status") != F.col("to_status"))
     )
@@ -124,9 +130,8 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """API records that are an aircraft's first or differ from its previous record."""
-    recs = P.snapshot_reports(spark, data_dir).where(F.col("reg_number").isNotNull()).withColumn(
-        "_fetched", F.unix_micros("fetched_at")
-    )
+    recs = P.snapshot_reports(spark, data_dir).where(F.col("reg_number").isNotNull())
+    recs = cut_lineage(recs.withColumn("_fetched", F.unix_micros("fetched_at")))
     values = ["snapshot_id", "element_index", *REPORT_COLUMNS]
     pairs = consecutive_pairs(
         with_time_buckets(recs, "reg_number", "_fetched"), "reg_number", "_bucket", P.SNAPSHOT_ORDER, values
@@ -141,7 +146,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft whose last report is over an hour older than the newest one in the state."""
-    state = messages_to_state(spark, data_dir)
+    state = cut_lineage(messages_to_state(spark, data_dir).select("reg_number", "updated"))
     newest = state.select(F.max("updated")).scalar()
     return state.where(F.col("updated").isNull() | (F.col("updated") < newest - HOUR)).select(
         "reg_number", "updated", (newest - F.col("updated")).cast("bigint").alias("age_seconds")

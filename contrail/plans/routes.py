@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.serving import serving_conform
 from contrail.operators.graph import connected_components, shortest_hops
+from contrail.operators.lineage import cut_lineage
+from contrail.operators.serving import serving_conform
 from contrail.plans import pipeline as P
 
 # Busiest routes listed in the top-routes report.
@@ -31,9 +32,10 @@ def route_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest legs from the busiest departure airport to every airport reachable from it."""
-    counts = _routed(spark, data_dir).groupBy("dep_iata").agg(F.count(F.lit(1)).alias("n"))
+    routes = cut_lineage(_routed(spark, data_dir).groupBy("dep_iata", "arr_iata").agg(F.count(F.lit(1)).alias("reports")))
+    counts = routes.groupBy("dep_iata").agg(F.sum("reports").alias("n"))
     source = counts.orderBy(F.col("n").desc(), F.col("dep_iata")).limit(1).select(F.col("dep_iata").alias("node"))
-    hops = shortest_hops(route_edges(spark, data_dir), source)
+    hops = shortest_hops(routes.select(F.col("dep_iata").alias("src"), F.col("arr_iata").alias("dst")), source)
     return hops.select(F.col("node").alias("iata"), F.col("hops").cast("int").alias("hops"))
 
 
