@@ -50,7 +50,7 @@ CLUTTER = re.compile(
 #: Words that say what kind of part a name is for, not what it is about: ``site-footer``, ``related-posts``.
 PART = re.compile(
     r"(?:area|articles?|bar|block|bottom|box|btn|buttons?|col|column|container|content|entry|form|global|icons?|inner|items?|js|"
-    r"left|links?|list|main|media|module|outer|page|panel|posts?|primary|right|secondary|section|site|stories|top|unit|"
+    r"left|links?|list|main|media|module|outer|page|panel|posts?|primary|right|secondary|section|site|slot|stories|top|unit|"
     r"wrap|wrapper|\d+)",
     re.IGNORECASE,
 )
@@ -65,7 +65,9 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=>/])|display\s*:\s*none|aria-hidden
 IDS = re.compile(r"\bid\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 MARKUP = re.compile(
-    r"<!--.*?(?:--!?>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)", re.DOTALL
+    # A quote opens a value only after an equals sign. A tag that nothing closes takes the rest of the page, as in browsers.
+    r"<!--.*?(?:--!?>|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    re.DOTALL,
 )
 SPACE = re.compile(r"\s+")
 
@@ -140,7 +142,7 @@ def blocks(html: str) -> list[Block]:
             continue
         if name in VOID_TAGS:
             continue
-        if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or name in BLOCK_TAGS:
+        if name in ("p", "li", "dt", "dd", "tr", "td", "th") or name in BLOCK_TAGS:
             # A new block element ends an open paragraph, and an item ends the item before it.
             level = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] in BLOCK_TAGS), 0)
             if level and (stack[level][0] == "p" or stack[level][0] == name and name in ("li", "dt", "dd", "tr", "td", "th")):
