@@ -22,7 +22,7 @@ from contrail.operators.sequences import activity_spans, sessions
 from contrail.operators.serving import serving_conform
 from contrail.schemas import MESSAGE_ID_COLUMNS
 from contrail.sources.messages import decode_messages
-from contrail.sources.tables import spread_rows, stream_table
+from contrail.sources.tables import remove_made_folder, spread_rows, stream_table
 from contrail.streaming.jobs import StreamRun, static_dimension
 
 #: Seconds without a report that end a session, and the delay from which a message is late.
@@ -61,10 +61,15 @@ def start_contact_sessions(spark: SparkSession, data_dir: str, run: StreamRun, s
                 over = F.lit(clock) > (F.col("last").cast("decimal(20,0)") + 2 * SILENCE) * 1_000_000
                 merged.where(over).write.mode("overwrite").parquet(folder("closed", batch_id))
                 merged.where(~over).write.mode("overwrite").parquet(folder("open", batch_id))
+                run.made.append(folder("open", batch_id))
             finally:
                 merged.unpersist()
         finally:
             taken.unpersist()
+        # Only the last batch can run again, and it needs the one before.
+        if (spent := folder("open", batch_id - 2)) in run.made:
+            remove_made_folder(spark, spent)
+            run.made.remove(spent)
 
     source = source if source is not None else stream_table(spark, data_dir, "flight_messages", run.max_files_per_trigger)
     return run.start(source.writeStream.foreachBatch(each_batch))

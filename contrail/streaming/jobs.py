@@ -46,7 +46,7 @@ class StreamRun:
     record_freshness: bool = False
     # Set by a reset, so that the side outputs of the new run start empty.
     generation: str = ""
-    # Folders of the state table that this run wrote; upkeep removes no others.
+    # Folders with state that this run wrote; upkeep removes no others.
     made: list[str] = field(default_factory=list)
 
     def side_output(self, name: str) -> str:
