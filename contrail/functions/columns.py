@@ -98,11 +98,11 @@ def decimal_text(c: Column | str, finite: bool = False) -> Column:
     return value
 
 
-def integer_text(c: Column | str) -> Column:
-    """Parse text as a 32-bit decimal integer after trimming white space; else null."""
+def integer_text(c: Column | str, kind: str = "int") -> Column:
+    """Parse text as a decimal integer in the range of ``kind`` after trimming white space; else null."""
     c = _col(c)
     body = F.regexp_extract(c, rf"^\s*({_INTEGER})\s*$", 1)
-    return F.when(body != "", body.try_cast("int"))
+    return F.when(body != "", body.try_cast(kind))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -35,7 +35,7 @@ def parse_report(text: Column, schema: T.StructType = REPORT_SCHEMA) -> Column:
 _NON_FINITE_TOKEN = r"([:\[,]\s*)(?:NaN|-?Infinity)"
 
 
-def _finite(text: Column) -> Column:
+def finite_numbers(text: Column) -> Column:
     """The JSON text with 0 for each bare NaN or Infinity, which strict parsers refuse."""
     return F.when(text.rlike("NaN|Infinity"), F.regexp_replace(text, _NON_FINITE_TOKEN, "$1 0")).otherwise(text)
 
@@ -45,7 +45,7 @@ def is_json_object(text: Column) -> Column:
 
     As the only element of an array, text with anything after its object is invalid or counts as several.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), _finite(text), F.lit("]"))) == 1
+    alone = F.json_array_length(F.concat(F.lit("["), finite_numbers(text), F.lit("]"))) == 1
     # The length check accepts single quotes, which JSON does not know.
     return F.coalesce(alone & text.rlike(r'^[ \t\r\n]*\{[ \t\r\n]*["}]'), F.lit(False))
 
@@ -78,7 +78,7 @@ def wrong_kind_fields(text: Column, schema: T.StructType = REPORT_SCHEMA) -> Col
     patterns = [r'"(' + "|".join(texts) + r')"\s*:\s*[\[{tf]']
     if decimals:
         patterns.append(r'"(' + "|".join(decimals) + r')"\s*:\s*"')
-    value = F.try_parse_json(_finite(text))
+    value = F.try_parse_json(finite_numbers(text))
 
     def kind(path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
@@ -113,7 +113,7 @@ def _refused(text: Column, corrupt: Column) -> Column:
     """
     keys = F.json_object_keys(text)
     repeats = F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
-    return corrupt.isNotNull() & F.try_parse_json(_finite(text)).isNull() & ~repeats
+    return corrupt.isNotNull() & F.try_parse_json(finite_numbers(text)).isNull() & ~repeats
 
 
 def with_typed_fields(df: DataFrame, text: Column, schema: T.StructType = REPORT_SCHEMA) -> DataFrame:
