@@ -244,21 +244,24 @@ def near_duplicates(
     shared = bands.join(bands.groupBy("band").count().where("count > 1").select("band"), "band")
     shared = stored(shared.join(first.drop("bands"), "class_id"), "bands")
     release(first)
+    # Only these texts are compared, so that all others cross the network once.
+    sharing = classes.join(shared, "class_id", "left_semi").select("first_id")
+    compared = stored(texts.join(sharing, F.col("doc_id") == F.col("first_id"), "left_semi"), "compared-texts")
     least = float(least_estimate(percent / 100))
 
     met = stored(
         split_blocks(shared, "band", "class_id", block).mapInArrow(_leaders(least), "a long, b long").distinct(), "leaders"
     )
-    links = stored(_confirmed(met, classes, texts, shingle_words, percent), "links")
+    links = stored(_confirmed(met, classes, compared, shingle_words, percent), "links")
     release(met)
     joined = connected_components(links.toDF("src", "dst"))
 
     labelled = shared.join(joined, F.col("class_id") == F.col("node"), "left").withColumn("label", F.coalesce("label", "class_id")).drop("node")
     open_bands = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
     apart = labelled.join(open_bands, "band")
-    sets = stored(_sets(classes.join(apart, "class_id", "left_semi").select("class_id", "first_id"), texts, shingle_words), "shingle-sets")
+    sets = stored(_sets(classes.join(apart, "class_id", "left_semi").select("class_id", "first_id"), compared, shingle_words), "shingle-sets")
     apart = stored(apart.join(sets, "class_id"), "open-bands")
-    release(shared, sets)
+    release(shared, sets, compared)
     # A block's sets are held in memory together, so long texts make smaller blocks.
     size = F.greatest(F.octet_length("shingles"), F.lit(SET_BYTES // block))
     more = stored(
