@@ -8,6 +8,7 @@ import math
 import model as M
 import pytest
 from helpers import assert_same
+from pyspark.sql import functions as F
 
 from contrail.functions.columns import EARTH_RADIUS_KM
 from contrail.operators.geo import nearest, pairs_within
@@ -127,3 +128,17 @@ def test_graph_searches(spark):
     assert hops == {"A": 0, "B": 1, "C": 2, "D": 3}
     comps = {r.node: r.label for r in connected_components(df).collect()}
     assert comps == {"A": "A", "B": "A", "C": "A", "D": "A", "E": "E", "F": "E", "G": "G"}
+
+
+def test_components_read_the_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(code):
+        read.add(1)
+        return code
+
+    pairs = [("a", "b"), ("c", "b"), ("d", "e"), ("f", "f"), ("e", "d")]
+    edges = spark.createDataFrame(pairs, "src string, dst string").withColumn("src", F.udf(seen, "string").asNondeterministic()("src"))
+    found = {r.node: r.label for r in connected_components(edges).collect()}
+    assert found == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "f"}
+    assert read.value == len(pairs)
