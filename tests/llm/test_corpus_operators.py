@@ -191,6 +191,26 @@ def test_one_changed_word_never_hides_a_passage(spark):
     assert {r.doc_id for r in found.collect()} == set(range(1, 600, 2))
 
 
+def test_every_two_similar_passages_are_linked(spark):
+    """Copies that drift apart: neighbours are similar, the first and the last are not."""
+    rng = random.Random(12)
+    words = prose(rng, 60).split()
+    passages_of = [list(words)]
+    for k in range(1, 6):
+        words[10 * k - 4] = f"changed{k}"
+        passages_of.append(list(words))
+    texts = [f"{prose(rng, 30)} {' '.join(own)} {prose(rng, 30)}" for own in passages_of]
+
+    def shingles(own):
+        return {tuple(own[k : k + 5]) for k in range(len(own) - 4)}
+
+    sets = [shingles(own) for own in passages_of]
+    similar = {(a, b) for a in range(6) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert {(k + 1, k) for k in range(5)} <= similar and (5, 0) not in similar
+    found = passages.near_duplicate_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert similar <= {(r.doc_id, r.match_doc_id) for r in found.collect()}
+
+
 def test_a_passage_that_stands_twice_in_the_other_text_is_found():
     rng = np.random.default_rng(5)
     passage, *others = (rng.integers(1, 1 << 60, size=n, dtype=np.uint64) for n in (56, 100, 30, 30))
