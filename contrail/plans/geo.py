@@ -112,7 +112,7 @@ def airport_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
         left_bound=P.dimension_bound(spark, data_dir),
     )
     closest = near.groupBy(*ids).agg(F.min(F.struct("distance_km", "iata")).getField("iata").alias("near_iata"))
-    tagged = points.join(closest, ids, "left")
+    tagged = cut_lineage(points.join(closest, ids, "left"))
     visits = runs(
         with_time_buckets(tagged, "reg_number", "updated"),
         key="reg_number",

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from contrail.operators import sequences
 from contrail.operators.sequences import consecutive_pairs, runs, with_time_buckets
 from contrail.plans import quality
 from contrail.schemas import SERVING_COLUMNS
@@ -57,6 +58,14 @@ def test_busy_keys_are_dealt_out_by_bucket(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
 
 
+def test_rows_in_one_task_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "TASK_ROWS", 100)
+    for n in (2_000, 8_000):
+        rows = spark.range(n).select((F.col("id") % 500).alias("k"), F.col("id").alias("t"))
+        tasks = with_time_buckets(rows, "k", "t").groupBy(F.spark_partition_id()).count().collect()
+        assert max(r["count"] for r in tasks) < 500
+
+
 def test_late_reports_survive_any_report_time(spark, scratch):
     times = [1_772_323_200, 1_772_323_200_000, 1_772_323_200_000_000, 2**63 - 1, -(2**63)]
     payloads = [(0, k, bytearray(json.dumps({"reg_number": str(k), "updated": t}).encode())) for k, t in enumerate(times)]
