@@ -57,6 +57,20 @@ def test_close_pairs_match_brute_force(spark, busy_cell):
     assert_same(got, expected, ["a", "b", "distance_km"], digits=6)
 
 
+def test_points_are_shuffled_once_for_the_comparison(spark):
+    points = spark.range(2000).select(
+        F.col("id").cast("string").alias("who"), (F.col("id") * 37).alias("at"),
+        (F.col("id") % 120 - 60).cast("double").alias("lat"), (F.col("id") % 340 - 170).cast("double").alias("lon"),
+    )
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = close_pairs(points, "who", "at", 9.26, 60, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_close_encounters_of_landed_reports(spark, data_root):
     data = f"{data_root}/sf0.01"
     flying = {
