@@ -208,7 +208,50 @@ def test_every_two_similar_passages_are_linked(spark):
     similar = {(a, b) for a in range(6) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
     assert {(k + 1, k) for k in range(5)} <= similar and (5, 0) not in similar
     found = passages.near_duplicate_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert similar <= {(r.doc_id, r.match_doc_id) for r in found.collect()}
+    assert passage_classes(found.collect()) == components(range(6), similar)
+
+
+def passage_classes(found) -> dict:
+    """Class of each document, which all its rows must agree on."""
+    classes = {(i, r.component_id) for r in found for i in (r.doc_id, r.match_doc_id)}
+    assert len(classes) == len(dict(classes))
+    return dict(classes)
+
+
+def test_near_copies_are_linked_without_all_pairs(spark):
+    """Each of many near copies has its class, and the rows grow with the copies and not with their pairs."""
+    rng = random.Random(31)
+    texts = []
+    for _ in range(2):
+        words = prose(rng, 200).split()
+        for k in range(80):
+            texts.append(" ".join([*words[: 2 * k], f"changed{k}", *words[2 * k + 1 :]]))
+    found = passages.near_duplicate_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert passage_classes(found) == {k: k // 80 * 80 for k in range(160)}
+    assert len(found) < 5 * len(texts)
+
+
+def test_passage_classes_match_brute_force_where_words_repeat(spark):
+    """Texts of a few words over and over, and pieces of common prose between them."""
+    rng = random.Random(32)
+    pieces = [prose(rng, n).split() for n in (24, 30, 36, 52)]
+    texts = []
+    for _ in range(36):
+        words = []
+        while len(words) < 90:
+            words += rng.choice(pieces) if rng.random() < 0.4 else [rng.choice(WORDS[:12])] * rng.randrange(8, 60)
+        texts.append(words)
+
+    def windows(words):
+        runs = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        return {frozenset(runs[k : k + 46]) for k in range(len(runs) - 45)}
+
+    sets = [windows(words) for words in texts]
+    similar = [(a, b) for a in range(36) for b in range(a) if any(len(x & y) >= 0.8 * len(x | y) for x in sets[a] for y in sets[b])]
+    frame = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    classes = passage_classes(passages.near_duplicate_passages(frame).collect())
+    assert len(set(components(range(36), similar).values())) > 3
+    assert all(classes[a] == classes[b] for a, b in similar)
 
 
 def test_a_passage_that_stands_twice_in_the_other_text_is_found():
