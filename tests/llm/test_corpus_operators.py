@@ -231,6 +231,21 @@ def test_near_copies_are_linked_without_all_pairs(spark):
     assert len(found) < 5 * len(texts)
 
 
+def test_copies_far_from_the_first_are_linked_once_for_each_class(spark):
+    """Changed copies that match only some members of a large class add one link each, not one for every member."""
+    rng = random.Random(33)
+    words = prose(rng, 160).split()
+    texts = [" ".join([*words[:20], f"first{k}", *words[21:]]) for k in range(60)]
+    # These keep 54 words, one changed, and the 60 texts above all have them. The first text of the table does not.
+    for k in range(20):
+        kept = [*words[60:87], f"second{k}", *words[88:114]]
+        texts.append(f"{prose(rng, 40)} {' '.join(kept)} {prose(rng, 40)}")
+    texts.insert(0, f"{prose(rng, 40)} {' '.join(words[60:87])} {prose(rng, 40)} {' '.join(words[88:114])} {prose(rng, 40)}")
+    found = passages.near_duplicate_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert passage_classes(found) == dict.fromkeys(range(1, 81), 1)
+    assert len(found) < 3 * len(texts)
+
+
 def test_passage_classes_match_brute_force_where_words_repeat(spark):
     """Texts of a few words over and over, and pieces of common prose between them."""
     rng = random.Random(32)
